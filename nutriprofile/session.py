@@ -2,13 +2,17 @@
 
 Jobs write under a shared folder named by the session: the setting
 ``nutriprofile.warehouse`` if present, otherwise a folder inside the
-cluster's ``spark.checkpoint.dir``. Nothing falls back to a machine-local
-temporary folder: on a cluster every executor and the driver must see the
-same files, so a session without either setting is an error.
+cluster's ``spark.checkpoint.dir``. On a cluster every executor and the
+driver must see the same files, so a cluster session without either setting
+is an error. Only a local-mode session (one machine, where a local folder is
+shared by construction) gets a fresh temporary checkpoint folder when it has
+none.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,11 +27,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder; a local-mode session without one gets a fresh one."""
+    d = checkpoint_dir(spark)
+    if d or not spark.sparkContext.master.startswith("local"):
+        return d
+    d = os.path.join(tempfile.mkdtemp(prefix="nutriprofile-"), "checkpoints")
+    spark.conf.set("spark.checkpoint.dir", d)
+    spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
 def warehouse(spark: SparkSession) -> str:
     w = spark.conf.get(WAREHOUSE_CONF, None)
     if w:
         return w.rstrip("/")
-    d = checkpoint_dir(spark)
+    d = ensure_checkpoint_dir(spark)
     if not d:
         raise RuntimeError(
             f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
