@@ -130,23 +130,49 @@ def cluster_outliers(
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "prediction", "distance", "features")
 
 
+def profile_summary(
+    rows: DataFrame,
+    features: Sequence[str],
+    names: Sequence[str],
+    size_name: str = "size",
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit k-means on the scaled, zero-filled features of ``rows``; size and raw means per cluster.
+
+    ``rows`` is read several times (scaler fit, k-means iterations,
+    assignment), so its filled features are persisted for the job. The
+    result is computed eagerly and comes back as a small frame of k rows.
+    """
+    used = P.with_filled_features(rows.select(*features), features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaled_rows, model = fit_profiles(used, k, seed, features)
+        pred, _ = C.nearest(SCALED[: len(features)], model.centroids)
+        out = (
+            scaled_rows.select(pred.alias("prediction"), *features)
+            .groupBy("prediction")
+            .agg(F.count(F.lit(1)).alias(size_name), *[F.avg(c).alias(n) for c, n in zip(features, names)])
+            .collect()
+        )
+    finally:
+        used.unpersist()
+    schema = T.StructType(
+        [T.StructField("prediction", T.IntegerType()), T.StructField(size_name, T.LongType())]
+        + [T.StructField(n, T.DoubleType()) for n in names]
+    )
+    return rows.sparkSession.createDataFrame([tuple(r) for r in out], schema)
+
+
 def nutrition_cluster_summary(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Size and mean raw nutrients of each fitted cluster."""
-    used = used_products(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    scaled_rows, model = fit_profiles(used, k, seed)
-    pred, _ = C.nearest(SCALED, model.centroids)
-    out = (
-        scaled_rows.select(pred.alias("prediction"), *FEATURES)
-        .groupBy("prediction")
-        .agg(
-            F.count(F.lit(1)).alias("products"),
-            F.avg("energy_kcal_100g").alias("avg_energy_kcal"),
-            F.avg("fat_100g").alias("avg_fat"),
-            F.avg("proteins_100g").alias("avg_proteins"),
-            F.avg("carbohydrates_100g").alias("avg_carbohydrates"),
-        )
+    return profile_summary(
+        used_products(spark, data_dir),
+        FEATURES,
+        ["avg_energy_kcal", "avg_fat", "avg_proteins", "avg_carbohydrates"],
+        "products",
+        k,
+        seed,
     )
-    return out
 
 
 def silhouette_of_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
