@@ -55,6 +55,11 @@ def array_text(arr: str | Column, size: int = 4) -> Column:
     return vector_text([a[i] for i in range(size)])
 
 
+def _at_slot(pairs: Column, j: int) -> Column:
+    # One-argument lambda: Spark would bind a second parameter to the element index.
+    return F.filter(pairs, lambda p: p["i"] == F.lit(j))
+
+
 def parse_vector_text(text: str | Column, size: int = 4) -> Column:
     """ARRAY<DOUBLE> of ``size`` slots from either text form, null when malformed.
 
@@ -78,12 +83,7 @@ def parse_vector_text(text: str | Column, size: int = 4) -> Column:
         F.transform(F.split(val_text, ","), lambda s: s.cast("double"))
     )
     pairs = F.arrays_zip(idx.alias("i"), vals.alias("v"))
-    sparse = F.array(
-        *[
-            F.coalesce(F.get(F.filter(pairs, lambda p, j=j: p["i"] == j), 0)["v"], F.lit(0.0))
-            for j in range(size)
-        ]
-    )
+    sparse = F.array(*[F.coalesce(F.get(_at_slot(pairs, j), 0)["v"], F.lit(0.0)) for j in range(size)])
     sparse_ok = (
         (F.size(idx) == F.size(vals))
         & ~F.exists(idx, lambda i: i.isNull())

@@ -100,7 +100,7 @@ def with_silhouette(df: DataFrame, label: str, x: Sequence[str | Column]) -> tup
     """The rows with a, b and silhouette columns added, and the cluster statistics."""
     stats = cluster_stats(df, label, x)
     a, b, s = silhouette_columns(label, x, stats)
-    return df.withColumn("a", a).withColumn("b", b).withColumn("silhouette", s), stats
+    return df.withColumns({"a": a, "b": b, "silhouette": s}), stats
 
 
 def mean_silhouette(df: DataFrame, label: str, x: Sequence[str | Column]) -> tuple[float | None, int, int]:
