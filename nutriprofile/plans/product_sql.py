@@ -112,7 +112,7 @@ WITH used AS (
 ASSIGN_NEAREST_CENTROID_SQL = _SCALED_USED + "SELECT id, prediction, distance FROM nearest"
 
 CLUSTERING_COST_SQL = _SCALED_USED + """
-SELECT c.cluster, COUNT(n.id) AS size, COALESCE(SUM(n.distance), 0.0) AS cost
+SELECT CAST(c.cluster AS INTEGER) AS cluster, COUNT(n.id) AS size, COALESCE(SUM(n.distance), 0.0) AS cost
 FROM (SELECT unnest(range(5)) AS cluster) c LEFT JOIN nearest n ON n.prediction = c.cluster
 GROUP BY c.cluster
 """

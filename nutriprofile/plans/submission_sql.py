@@ -11,7 +11,7 @@ WITH first AS (
 )
 SELECT source, CAST(received_at AS DATE) AS day,
        COUNT(*) AS events,
-       SUM(deliveries - 1) AS redeliveries,
+       CAST(SUM(deliveries - 1) AS BIGINT) AS redeliveries,
        COUNT(*) FILTER (WHERE event_time IS NULL) AS untimed,
        COUNT(*) FILTER (WHERE event_time > received_at) AS future,
        COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > CAST(172800000000 AS BIGINT)) AS late,
