@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutriprofile.functions.nutrients import fill_numeric, filled_vector, is_missing
+from nutriprofile.functions.text import first_item
 from nutriprofile.functions.vector_text import vector_text
 from nutriprofile.operators import preparation as P
 from nutriprofile.operators.profiling import ENERGY_LIMIT_KCAL, GRAM_LIMIT, approx_quantiles, validation_counts
@@ -110,3 +111,16 @@ def preview_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 def approx_nutrient_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and approximate 1st, 25th, 50th, 75th and 99th percentiles per feature."""
     return approx_quantiles(products(spark, data_dir).select(*FEATURES), FEATURES, [0.01, 0.25, 0.5, 0.75, 0.99])
+
+
+def brand_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of each brand: per normalised first brand, its rows and number of distinct raw texts.
+
+    A brand holding a large share of rows is aggregated map-side first, so it
+    costs no more than any other key.
+    """
+    df = products(spark, data_dir).select("brands").withColumn("brand", first_item("brands"))
+    return df.where(F.col("brand").isNotNull()).groupBy("brand").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("brands").alias("variants"),
+    )

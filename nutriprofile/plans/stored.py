@@ -159,3 +159,15 @@ def reassignment_matrix(spark: SparkSession, data_dir: str, centroids=SAVED_CENT
     return joined.groupBy(F.col("prediction").alias("old_prediction"), "new_prediction").agg(
         F.count(F.lit(1)).alias("products")
     )
+
+
+def nutriscore_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored nutrition clusters line up with the exported Nutri-Score grade.
+
+    Current products joined to stored predictions; per (grade, prediction):
+    products and the share of the grade's joined products.
+    """
+    joined = _current_with_stored(spark, data_dir, ["nutriscore_grade"])
+    counts = joined.groupBy("nutriscore_grade", "prediction").agg(F.count(F.lit(1)).alias("products"))
+    w = Window.partitionBy("nutriscore_grade")
+    return counts.withColumn("share", F.col("products") / F.sum("products").over(w))
