@@ -45,15 +45,25 @@ def fit_kmeans(
     """
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
-    vectors = df.select(array_to_vector(F.array(*[as_column(c).cast("double") for c in x])).alias("v"))
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="v", predictionCol="p"
-        ).fit(vectors)
-        return [[float(v) for v in c] for c in model.clusterCenters()]
-    finally:
-        vectors.unpersist()
+    vectors = spread(df.select(array_to_vector(F.array(*[as_column(c).cast("double") for c in x])).alias("v")))
+    # MLlib caches its own copy of an uncached input for the iterations.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="v", predictionCol="p").fit(vectors)
+    return [[float(v) for v in c] for c in model.clusterCenters()]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism when the input has fewer partitions.
+
+    Iterative fits read their input many times; a small table stored as one
+    file would otherwise run every iteration in one task. Inputs that already
+    have enough partitions are left as they are, so large tables are not
+    shuffled for this. Round-robin placement is deterministic for a given
+    input layout, so a fit stays reproducible.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 @dataclass
@@ -80,7 +90,7 @@ def refine_centroids(
     """
     cents = C.check_centroids(start)
     dim = len(cents[0])
-    points = df.select(*[as_column(c).cast("double").alias(f"x{i}") for i, c in enumerate(x)])
+    points = spread(df.select(*[as_column(c).cast("double").alias(f"x{i}") for i, c in enumerate(x)]))
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     xs = [F.col(f"x{i}") for i in range(dim)]
     sizes = [0] * len(cents)

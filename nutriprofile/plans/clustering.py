@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,9 @@ from nutriprofile.sources.tables import read_table
 
 SCALED = [f"z{i}" for i in range(len(FEATURES))]
 
+# Independent fits submitted at once; Spark interleaves their jobs.
+CONCURRENT_FITS = 3
+
 
 def used_products(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """Used rows with zero-filled features (only the needed columns are read)."""
@@ -198,15 +202,20 @@ def choose_cluster_count(
     used = used_products(spark, data_dir)
     scaled_rows, _ = scaled_frame(used)
     scaled_rows = scaled_rows.select(*SCALED).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
-    for k in ks:
+
+    def one(k: int) -> tuple:
         cents = fit_kmeans(scaled_rows, SCALED, k=k, seed=seed)
         pred, dist = C.nearest(SCALED, cents)
         labelled = scaled_rows.select(*SCALED, pred.alias("prediction"), dist.alias("d"))
         cost = labelled.agg(F.sum("d")).collect()[0][0] or 0.0
         sil, _, _ = mean_silhouette(labelled, "prediction", SCALED)
-        out.append((k, len(cents), float(cost), sil))
-    scaled_rows.unpersist()
+        return (k, len(cents), float(cost), sil)
+
+    try:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+            out = list(pool.map(one, ks))
+    finally:
+        scaled_rows.unpersist()
     return spark.createDataFrame(out, "k int, clusters int, cost double, silhouette double")
 
 
@@ -253,9 +262,10 @@ def cluster_stability(
     base_rows = scaled_rows.select(*SCALED).persist(StorageLevel.MEMORY_AND_DISK)
     base = fit_kmeans(base_rows, SCALED, k=k, seed=seeds[0])
     base_pred, _ = C.nearest(SCALED, base)
-    out = []
     variants = [(s, None) for s in seeds] + [(seeds[0], p) for p in layouts if p is not None]
-    for seed, parts in variants:
+
+    def one(variant: tuple) -> tuple:
+        seed, parts = variant
         data = base_rows if parts is None else base_rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         cents = fit_kmeans(data, SCALED, k=k, seed=seed)
         pred, dist = C.nearest(SCALED, cents)
@@ -273,8 +283,13 @@ def cluster_stability(
         shift = max(
             min(sum((x - y) ** 2 for x, y in zip(c, b)) ** 0.5 for b in base) for c in cents
         )
-        out.append((seed, parts, len(cents), cost, shift, _agreement(pairs, total)))
-    base_rows.unpersist()
+        return (seed, parts, len(cents), cost, shift, _agreement(pairs, total))
+
+    try:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+            out = list(pool.map(one, variants))
+    finally:
+        base_rows.unpersist()
     return spark.createDataFrame(
         out,
         "seed int, partitions int, clusters int, cost double, max_centroid_shift double, agreement double",
