@@ -72,7 +72,9 @@ def parse_vector_text(text: str | Column, size: int = 4) -> Column:
     dense_re = r"^\[" + ",".join([f"({num})"] * size) + r"\]$"
     sparse_re = rf"^\({size},\[((?:[0-9]+(?:,[0-9]+)*)?)\],\[((?:{num}(?:,{num})*)?)\]\)$"
 
-    dense = F.array(*[F.regexp_extract(t, dense_re, i + 1).cast("double") for i in range(size)])
+    # Once the dense pattern has matched, the numbers are the comma-separated body.
+    body = F.split(t.substr(F.lit(2), F.length(t) - F.lit(2)), ",")
+    dense = F.transform(body, lambda x: x.cast("double"))
 
     idx_text = F.regexp_extract(t, sparse_re, 1)
     val_text = F.regexp_extract(t, sparse_re, 2)

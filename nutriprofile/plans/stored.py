@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutriprofile.functions.nutrients import any_infinite
+from nutriprofile.functions.staging import computed_once
 from nutriprofile.functions.text import distinct_items, first_item
 from nutriprofile.functions.vector_text import parse_vector_text, vector_text
 from nutriprofile.operators import centroids as C
@@ -42,9 +43,8 @@ def stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows with decodable features and a label: id, prediction, timestamp, x0..x3."""
     df = read_table(spark, data_dir, "stored_predictions", ["id", "features", "prediction", "timestamp"])
     vec = parse_vector_text("features")
-    pts = df.select("id", "prediction", "timestamp", vec.alias("v")).where(
-        F.col("v").isNotNull() & F.col("prediction").isNotNull()
-    )
+    decoded = computed_once(df.select("id", "prediction", "timestamp", vec.alias("v")), ["v"])
+    pts = decoded.where(F.col("v").isNotNull() & F.col("prediction").isNotNull())
     return pts.select("id", "prediction", "timestamp", *[F.col("v")[i].alias(x) for i, x in enumerate(RAW)])
 
 
