@@ -1,4 +1,4 @@
-"""Reference SQL for the product reports, as standard SQL over the ``products`` table.
+"""SQL statements of what the product reports return, over the ``products`` table.
 
 Each constant states in plain SQL what the matching function in
 ``plans.products`` or ``plans.clustering`` returns; the tests run them with

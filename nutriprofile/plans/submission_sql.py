@@ -1,4 +1,4 @@
-"""Reference SQL for the submission reports, over the ``submissions`` table."""
+"""SQL statements of what the submission reports return, over the ``submissions`` table."""
 
 SUBMISSION_LATENESS_REPORT_SQL = """
 WITH first AS (

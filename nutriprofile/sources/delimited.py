@@ -1,8 +1,8 @@
 """Delimited text files: the product CSV the clustering job starts from.
 
 ``read_products_csv`` reads a header line and a chosen separator; with no
-declared schema it infers types as the original job did (one extra pass over
-the file). Declaring the schema skips that pass and should be preferred for
+declared schema it infers column types, which costs one extra pass over
+the file. Declaring the schema skips that pass and should be preferred for
 large inputs. ``prepare_dataset`` is the job's preparation chain on such a
 file: zero fill of numeric columns, the four-nutrient ML vector (rows with a
 missing feature skipped) and the scaled vector, keeping all input columns.

@@ -1,4 +1,4 @@
-"""Running reference SQL with DuckDB over the same Parquet tables and comparing frames."""
+"""Running the reports' SQL statements with DuckDB over the same Parquet tables and comparing frames."""
 
 import math
 

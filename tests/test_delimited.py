@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from nutriprofile.functions.delimited import split_line
 
+# Made-up delimited lines covering quoting, empty fields and separators.
 CASES = [
     ("a,b,c", ",", ["a", "b", "c"]),
     ("a,,c,", ",", ["a", "", "c", ""]),
