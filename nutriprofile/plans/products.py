@@ -17,6 +17,7 @@ from nutriprofile.operators.profiling import ENERGY_LIMIT_KCAL, GRAM_LIMIT, appr
 from nutriprofile.operators.scaling import fit_deviations, scaled_vector
 from nutriprofile.operators.versions import current_versions, repeated_ids
 from nutriprofile.schema import FEATURES, NUTRIENTS
+from nutriprofile.session import new_run_dir
 from nutriprofile.sources.tables import read_table
 
 
@@ -91,8 +92,10 @@ def nutrient_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_unscorable_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the clustering job sets aside (null id or infinite feature), with the reason."""
-    return P.unscorable(products(spark, data_dir))
+    """Rows the clustering job sets aside (null id or infinite feature), written to a quarantine table."""
+    path = f"{new_run_dir(spark, 'reject_unscorable_products')}/quarantine"
+    P.unscorable(products(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def preview_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
