@@ -60,3 +60,29 @@ def test_fill_numeric_keeps_strings_and_infinities(spark):
     rows = fill_numeric(df).collect()
     assert rows[0]["id"] == 0 and rows[0]["s"] is None and rows[0]["a"] == 0.0 and rows[0]["b"] == float("inf")
     assert rows[1]["a"] == 0.0 and rows[1]["b"] == -1.0
+
+
+def _csv(tmp_path, name, text):
+    path = tmp_path / name
+    path.write_text(text)
+    return str(path)
+
+
+HEAD = "id,energy-kcal_100g,fat_100g,proteins_100g,carbohydrates_100g\n"
+
+
+def test_prepare_edge_cases(spark, tmp_path):
+    # made-up export files, one per edge case
+    with pytest.raises(ValueError, match="fat_100g"):
+        prepare_dataset(spark, _csv(tmp_path, "word.csv", HEAD + "1,1,abc,1,1\n2,2,3,4,5\n"))
+    with pytest.raises(ValueError, match="carbohydrates_100g"):
+        prepare_dataset(spark, _csv(tmp_path, "absent.csv", "id,energy-kcal_100g,fat_100g,proteins_100g\n1,1,2,3\n"))
+    df, _ = prepare_dataset(spark, _csv(tmp_path, "inf.csv", HEAD + "1,Inf,1,1,1\n2,2,3,4,5\n"))
+    assert all(math.isnan(r["scaled_features"][0]) for r in df.collect())
+    df, _ = prepare_dataset(spark, _csv(tmp_path, "one.csv", HEAD + "7,1,2,3,4\n"))
+    assert list(df.collect()[0]["scaled_features"]) == [0.0, 0.0, 0.0, 0.0]
+    with pytest.raises(Exception):
+        prepare_dataset(spark, _csv(tmp_path, "empty.csv", HEAD))
+    df, _ = prepare_dataset(spark, _csv(tmp_path, "ragged.csv", HEAD + "1,1,2\n2,1,2,3,4,5,6\n"))
+    rows = {r["id"]: list(r["features"]) for r in df.collect()}
+    assert rows == {1: [1.0, 2.0, 0.0, 0.0], 2: [1.0, 2.0, 3.0, 4.0]}
