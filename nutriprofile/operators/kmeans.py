@@ -43,11 +43,34 @@ def fit_kmeans(
     fewer centroids. The vectors are persisted (memory, spilling to disk) for
     the iterations and released afterwards.
     """
+    return fit_kmeans_vectors(vector_frame(df, x), VECTOR, k, seed, max_iter, tol)
+
+
+VECTOR = "_v"
+
+
+def vector_frame(df: DataFrame, x: Sequence[str | Column], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus an ML vector column ``_v`` of ``x``, spread for iterative reads."""
+    vec = array_to_vector(F.array(*[as_column(c).cast("double") for c in x])).alias(VECTOR)
+    return spread(df.select(*keep, vec))
+
+
+def fit_kmeans_vectors(
+    vectors: DataFrame,
+    column: str = VECTOR,
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = DEFAULT_MAX_ITER,
+    tol: float = DEFAULT_TOL,
+) -> list[list[float]]:
+    """Fit k-means on an ML vector column; return the centroids.
+
+    MLlib caches its own copy of an uncached input for the iterations; pass
+    a persisted frame to share one cached copy between several fits.
+    """
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
-    vectors = spread(df.select(array_to_vector(F.array(*[as_column(c).cast("double") for c in x])).alias("v")))
-    # MLlib caches its own copy of an uncached input for the iterations.
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="v", predictionCol="p").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=column, predictionCol="_p").fit(vectors)
     return [[float(v) for v in c] for c in model.clusterCenters()]
 
 

@@ -20,7 +20,15 @@ from pyspark.sql import types as T
 
 from nutriprofile.operators import centroids as C
 from nutriprofile.operators import preparation as P
-from nutriprofile.operators.kmeans import DEFAULT_K, DEFAULT_SEED, ProfileModel, fit_kmeans, refine_centroids
+from nutriprofile.operators.kmeans import (
+    DEFAULT_K,
+    DEFAULT_SEED,
+    ProfileModel,
+    fit_kmeans,
+    fit_kmeans_vectors,
+    refine_centroids,
+    vector_frame,
+)
 from nutriprofile.operators.silhouette import mean_silhouette
 from nutriprofile.plans.saved_model import SAVED_CENTROIDS
 from nutriprofile.schema import FEATURES
@@ -201,10 +209,11 @@ def choose_cluster_count(
     """Per k: centroids returned, cost and scaled silhouette of a fresh fit."""
     used = used_products(spark, data_dir)
     scaled_rows, _ = scaled_frame(used)
-    scaled_rows = scaled_rows.select(*SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+    # one cached copy of the scaled rows and their vectors, shared by every fit
+    scaled_rows = vector_frame(scaled_rows, SCALED, keep=SCALED).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(k: int) -> tuple:
-        cents = fit_kmeans(scaled_rows, SCALED, k=k, seed=seed)
+        cents = fit_kmeans_vectors(scaled_rows, k=k, seed=seed)
         pred, dist = C.nearest(SCALED, cents)
         labelled = scaled_rows.select(*SCALED, pred.alias("prediction"), dist.alias("d"))
         cost = labelled.agg(F.sum("d")).collect()[0][0] or 0.0
@@ -259,15 +268,15 @@ def cluster_stability(
     """
     used = used_products(spark, data_dir)
     scaled_rows, _ = scaled_frame(used)
-    base_rows = scaled_rows.select(*SCALED).persist(StorageLevel.MEMORY_AND_DISK)
-    base = fit_kmeans(base_rows, SCALED, k=k, seed=seeds[0])
+    base_rows = vector_frame(scaled_rows, SCALED, keep=SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+    base = fit_kmeans_vectors(base_rows, k=k, seed=seeds[0])
     base_pred, _ = C.nearest(SCALED, base)
     variants = [(s, None) for s in seeds] + [(seeds[0], p) for p in layouts if p is not None]
 
     def one(variant: tuple) -> tuple:
         seed, parts = variant
         data = base_rows if parts is None else base_rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        cents = fit_kmeans(data, SCALED, k=k, seed=seed)
+        cents = fit_kmeans_vectors(data, k=k, seed=seed)
         pred, dist = C.nearest(SCALED, cents)
         counts = (
             base_rows.select(base_pred.alias("a"), pred.alias("b"), dist.alias("d"))
