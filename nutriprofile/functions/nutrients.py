@@ -62,7 +62,3 @@ def fill_numeric(df: DataFrame) -> DataFrame:
 def filled_vector(cols: Sequence[str | Column]) -> Column:
     """An ARRAY<DOUBLE> of the columns in order, each zero filled."""
     return F.array(*[zero_filled(c) for c in cols])
-
-
-def raw_vector(cols: Sequence[str | Column]) -> Column:
-    return F.array(*[as_column(c).cast("double") for c in cols])

@@ -37,16 +37,6 @@ def fit_deviations(df: DataFrame, cols: Sequence[str | Column]) -> list[float]:
     return out
 
 
-def deviation_columns(df: DataFrame, cols: Sequence[str | Column], names: Sequence[str]) -> DataFrame:
-    """One-row frame of sample deviations (0 when undefined), kept lazy."""
-    return df.agg(
-        *[
-            F.coalesce(F.stddev_samp(as_column(c).cast("double")), F.lit(0.0)).alias(n)
-            for c, n in zip(cols, names)
-        ]
-    )
-
-
 def scaled(c: str | Column, deviation: float) -> Column:
     """c / deviation; 0.0 when the deviation is 0; NaN when it is NaN."""
     col = as_column(c).cast("double")

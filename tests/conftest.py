@@ -12,8 +12,7 @@ def data_root() -> str:
     return root
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="nutriprofile-tests-")
     s = (
         SparkSession.builder.master("local[4]")
@@ -26,20 +25,11 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    yield s
-    s.stop()
-
-
-@pytest.fixture(scope="session")
-def sf_small():
-    return os.path.join(data_root(), "sf0.001")
+    return s
 
 
 @pytest.fixture(scope="session")
-def sf_mid():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(data_root(), "odd")
+def spark():
+    s = make_session()
+    yield s
+    s.stop()

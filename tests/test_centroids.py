@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from nutriprofile.operators import centroids as C
 from nutriprofile.operators.kmeans import ProfileModel, fit_kmeans, refine_centroids

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from nutriprofile.functions.delimited import split_line
