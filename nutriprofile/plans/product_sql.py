@@ -92,10 +92,10 @@ WITH used AS (
 ), dev AS (
   SELECT {", ".join(f"COALESCE(stddev_samp(x{i}), 0) AS s{i}" for i in range(4))} FROM used
 ), z AS (
-  SELECT id, {", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE x{i} / s{i} END AS z{i}" for i in range(4))}
+  SELECT id, x0, x1, x2, x3, {", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE x{i} / s{i} END AS z{i}" for i in range(4))}
   FROM used, dev
 ), d AS (
-  SELECT id,
+  SELECT id, x0, x1, x2, x3,
     (z0-0.15)*(z0-0.15)+(z1-0.02)*(z1-0.02)+(z2-0.05)*(z2-0.05)+(z3-0.3)*(z3-0.3) AS d0,
     (z0-1.5)*(z0-1.5)+(z1-0.2)*(z1-0.2)+(z2-1.4)*(z2-1.4)+(z3-2.4)*(z3-2.4) AS d1,
     (z0-1.1)*(z0-1.1)+(z1-0.8)*(z1-0.8)+(z2-2.4)*(z2-2.4)+(z3-0.05)*(z3-0.05) AS d2,
@@ -103,7 +103,7 @@ WITH used AS (
     (z0-3.8)*(z0-3.8)+(z1-5.4)*(z1-5.4)+(z2-0.0)*(z2-0.0)+(z3-0.0)*(z3-0.0) AS d4
   FROM z
 ), nearest AS (
-  SELECT id, least(d0, d1, d2, d3, d4) AS distance,
+  SELECT id, x0, x1, x2, x3, least(d0, d1, d2, d3, d4) AS distance,
     CASE least(d0, d1, d2, d3, d4) WHEN d0 THEN 0 WHEN d1 THEN 1 WHEN d2 THEN 2 WHEN d3 THEN 3 ELSE 4 END AS prediction
   FROM d
 )
@@ -116,3 +116,34 @@ SELECT CAST(c.cluster AS INTEGER) AS cluster, COUNT(n.id) AS size, COALESCE(SUM(
 FROM (SELECT unnest(range(5)) AS cluster) c LEFT JOIN nearest n ON n.prediction = c.cluster
 GROUP BY c.cluster
 """
+
+CLUSTER_OUTLIERS_SQL = _SCALED_USED + """
+, best AS (
+  SELECT id, max({'d': distance, 'p': prediction, 'f': [x0, x1, x2, x3]}) AS w
+  FROM nearest GROUP BY id
+)
+SELECT CAST(row_number() OVER (ORDER BY w.d DESC, id ASC) AS INTEGER) AS rank,
+       id, w.p AS prediction, w.d AS distance, w.f AS features
+FROM best
+ORDER BY w.d DESC, id ASC
+LIMIT 100
+"""
+
+SCALE_NUTRIENTS_SQL = f"""
+WITH f AS (
+  SELECT COALESCE(id, 0) AS id, {", ".join(f"{_fill(c)} AS x{i}" for i, c in enumerate(_F))} FROM products
+), dev AS (
+  SELECT {", ".join(f"COALESCE(stddev_samp(x{i}), 0) AS s{i}" for i in range(4))} FROM f
+)
+SELECT id, [{", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE x{i} / s{i} END" for i in range(4))}] AS scaled_features
+FROM f, dev
+"""
+
+BRAND_VARIANTS_SQL = r"""
+SELECT brand, COUNT(*) AS rows, COUNT(DISTINCT brands) AS variants
+FROM (SELECT brands,
+             NULLIF(lower(regexp_replace(split_part(brands, ',', 1), '^\s+|\s+$', '', 'g')), '') AS brand
+      FROM products)
+WHERE brand IS NOT NULL
+GROUP BY brand
+"""
