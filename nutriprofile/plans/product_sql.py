@@ -147,3 +147,40 @@ FROM (SELECT brands,
 WHERE brand IS NOT NULL
 GROUP BY brand
 """
+
+
+def _num_text(x: str) -> str:
+    """Text of a double as the stored form writes it, for the value range of product nutrients."""
+    return (
+        f"CASE WHEN isinf({x}) THEN (CASE WHEN {x} > 0 THEN 'Infinity' ELSE '-Infinity' END) "
+        f"WHEN isnan({x}) THEN 'NaN' ELSE CAST({x} AS VARCHAR) END"
+    )
+
+
+def _vector_text(xs: list[str]) -> str:
+    nz = " + ".join(f"CASE WHEN {x} <> 0 OR isnan({x}) THEN 1 ELSE 0 END" for x in xs)
+    idx = "CASE " + " ".join(f"WHEN {x} <> 0 OR isnan({x}) THEN {i}" for i, x in enumerate(xs)) + " END"
+    val = "CASE " + " ".join(f"WHEN {x} <> 0 OR isnan({x}) THEN {_num_text(x)}" for x in xs) + " END"
+    dense = " || ',' || ".join(_num_text(x) for x in xs)
+    return (
+        f"CASE WHEN ({nz}) = 0 THEN '(4,[],[])' "
+        f"WHEN ({nz}) = 1 THEN '(4,[' || CAST({idx} AS VARCHAR) || '],[' || {val} || '])' "
+        f"ELSE '[' || {dense} || ']' END"
+    )
+
+
+STORE_FEATURES_SQL = f"""
+SELECT id, MAX(text) AS features
+FROM (SELECT id, {_vector_text([_fill(c) for c in _F])} AS text FROM products WHERE id IS NOT NULL)
+GROUP BY id
+"""
+
+PREVIEW_PRODUCTS_SQL = f"""
+WITH f AS (
+  SELECT id, {", ".join(f"{_fill(c)} AS {c}" for c in _F)} FROM products WHERE id IS NOT NULL
+), t AS (
+  SELECT *, {_vector_text(list(_F))} AS features FROM f
+)
+SELECT CAST(row_number() OVER (ORDER BY id, features) AS INTEGER) AS rank, id, {", ".join(_F)}, features
+FROM t ORDER BY id, features LIMIT 5
+"""

@@ -4,7 +4,7 @@ They read ``products`` and ``stored_predictions``; the current version of a
 product is the one ``DEDUPE_PRODUCTS_SQL`` selects.
 """
 
-from nutriprofile.plans.product_sql import DEDUPE_PRODUCTS_SQL, _fill
+from nutriprofile.plans.product_sql import DEDUPE_PRODUCTS_SQL, _fill, _vector_text
 
 _CURRENT = f"WITH cur AS ({DEDUPE_PRODUCTS_SQL})\n"
 
@@ -65,3 +65,17 @@ SELECT s.prediction AS old_prediction, CAST(n.new_prediction AS INTEGER) AS new_
 FROM n JOIN stored_predictions s USING (id)
 GROUP BY s.prediction, n.new_prediction
 """
+
+CHANGED_SINCE_LAST_RUN_SQL = _CURRENT + f"""
+, c AS (SELECT id, {_vector_text([_fill(x) for x in _F])} AS text FROM cur)
+SELECT COALESCE(c.id, s.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'new' WHEN c.id IS NULL THEN 'gone' ELSE 'changed' END AS status
+FROM c FULL OUTER JOIN stored_predictions s ON c.id = s.id
+WHERE s.id IS NULL OR c.id IS NULL OR c.text IS DISTINCT FROM s.features
+"""
+
+READ_STORED_PREDICTIONS_SQL = """
+SELECT CAST(id AS BIGINT) AS id, CAST(features AS VARCHAR) AS features, CAST(prediction AS INTEGER) AS prediction,
+       timestamp
+FROM stored_predictions
+"""
