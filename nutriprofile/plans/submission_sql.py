@@ -19,3 +19,40 @@ SELECT source, CAST(received_at AS DATE) AS day,
 FROM first
 GROUP BY source, day
 """
+
+
+def _member(key: str) -> str:
+    return f"'$.\"{key}\"'"
+
+
+def _feature(key: str, name: str) -> str:
+    p = _member(key)
+    s = f"json_extract_string(payload, {p})"
+    number = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+    special = r"'[+-]?(NaN|Infinity)'"
+    return f"""CASE WHEN json_type(payload, {p}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST({s} AS DOUBLE)
+            WHEN json_type(payload, {p}) = 'VARCHAR'
+                 AND (regexp_full_match({s}, {number}) OR regexp_full_match({s}, {special}))
+            THEN CAST({s} AS DOUBLE) END AS {name}"""
+
+
+_ID = _member("id")
+
+CONFORM_SUBMISSIONS_SQL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) END AS root FROM submissions
+), o AS (SELECT * FROM s WHERE root = 'OBJECT')
+SELECT event_id, received_at, event_time, source,
+  CASE WHEN json_type(payload, {_ID}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(payload, {_ID}) AS BIGINT)
+       WHEN json_type(payload, {_ID}) = 'VARCHAR' AND regexp_full_match(json_extract_string(payload, {_ID}), '[0-9]+')
+       THEN TRY_CAST(json_extract_string(payload, {_ID}) AS BIGINT) END AS id,
+  CASE WHEN json_type(payload, {_member("product_name")}) = 'VARCHAR'
+       THEN json_extract_string(payload, {_member("product_name")}) END AS product_name,
+  CASE WHEN json_type(payload, {_member("brands")}) = 'VARCHAR'
+       THEN json_extract_string(payload, {_member("brands")}) END AS brands,
+  {_feature("energy-kcal_100g", "energy_kcal_100g")},
+  {_feature("fat_100g", "fat_100g")},
+  {_feature("proteins_100g", "proteins_100g")},
+  {_feature("carbohydrates_100g", "carbohydrates_100g")}
+FROM o
+"""
