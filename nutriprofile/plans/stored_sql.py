@@ -79,3 +79,45 @@ SELECT CAST(id AS BIGINT) AS id, CAST(features AS VARCHAR) AS features, CAST(pre
        timestamp
 FROM stored_predictions
 """
+
+_NUM = r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)(E[+-]?[0-9]+)?)"
+_DENSE = rf"\[{_NUM},{_NUM},{_NUM},{_NUM}\]"
+_SPARSE = rf"\(4,\[([0-9]+(,[0-9]+)*)?\],\[({_NUM}(,{_NUM})*)?\]\)"
+
+# Stored rows with their vector text decoded into a list of four doubles (NULL when malformed).
+_DECODED = rf"""
+WITH raw AS (
+  SELECT id, features AS text, prediction, timestamp,
+         regexp_full_match(COALESCE(features, ''), '{_DENSE}') AS dense,
+         regexp_full_match(COALESCE(features, ''), '{_SPARSE}') AS sparse
+  FROM stored_predictions
+), parts AS (
+  SELECT *,
+    CASE WHEN sparse THEN regexp_extract(text, '^\(4,\[([^\]]*)\]', 1) END AS idx_text,
+    CASE WHEN sparse THEN regexp_extract(text, '\],\[([^\]]*)\]\)$', 1) END AS val_text
+  FROM raw
+), lists AS (
+  SELECT *,
+    CASE WHEN idx_text = '' THEN []::INTEGER[] ELSE list_transform(string_split(idx_text, ','), lambda x: TRY_CAST(x AS INTEGER)) END AS idx,
+    CASE WHEN val_text = '' THEN []::DOUBLE[] ELSE list_transform(string_split(val_text, ','), lambda x: CAST(x AS DOUBLE)) END AS vals
+  FROM parts
+), decoded AS (
+  SELECT id, text, prediction, timestamp,
+    CASE
+      WHEN dense THEN list_transform(string_split(text[2:length(text) - 1], ','), lambda x: CAST(x AS DOUBLE))
+      WHEN sparse AND len(idx) = len(vals) AND list_sort(list_distinct(idx)) = idx AND COALESCE(list_max(idx), 0) < 4
+      THEN [COALESCE(vals[list_position(idx, 0)], 0.0), COALESCE(vals[list_position(idx, 1)], 0.0),
+            COALESCE(vals[list_position(idx, 2)], 0.0), COALESCE(vals[list_position(idx, 3)], 0.0)]
+    END AS v
+  FROM lists
+)
+"""
+
+DECODE_FEATURE_TEXT_SQL = _DECODED + "SELECT id, v AS features, v IS NOT NULL AS valid FROM decoded"
+
+STORED_CLUSTER_PROFILES_SQL = _DECODED + """
+SELECT prediction, COUNT(*) AS products, AVG(v[1]) AS avg_energy_kcal, AVG(v[2]) AS avg_fat,
+       AVG(v[3]) AS avg_proteins, AVG(v[4]) AS avg_carbohydrates, MAX(timestamp) AS last_written
+FROM decoded WHERE v IS NOT NULL AND prediction IS NOT NULL
+GROUP BY prediction
+"""
