@@ -121,3 +121,63 @@ SELECT prediction, COUNT(*) AS products, AVG(v[1]) AS avg_energy_kcal, AVG(v[2])
 FROM decoded WHERE v IS NOT NULL AND prediction IS NOT NULL
 GROUP BY prediction
 """
+
+
+def pairwise_silhouette(points: str) -> str:
+    """CTEs scoring every point of ``points`` (pid, id, label, x1..x4) by brute force over all pairs."""
+    dist = " + ".join(f"(p.x{j} - q.x{j}) * (p.x{j} - q.x{j})" for j in range(1, 5))
+    return f"""
+, pts AS ({points})
+, per AS (
+  SELECT p.pid, q.label AS other, AVG({dist}) AS mean_d
+  FROM pts p JOIN pts q ON p.pid <> q.pid
+  GROUP BY p.pid, q.label
+), ab AS (
+  SELECT p.pid, p.id, p.label,
+         MAX(CASE WHEN per.other = p.label THEN per.mean_d END) AS a,
+         MIN(CASE WHEN per.other <> p.label THEN per.mean_d END) AS b
+  FROM pts p LEFT JOIN per ON per.pid = p.pid
+  GROUP BY p.pid, p.id, p.label
+), scored AS (
+  SELECT *, CASE WHEN a IS NULL OR b IS NULL OR a = b THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s FROM ab
+)
+"""
+
+
+_RAW_POINTS = """
+  SELECT row_number() OVER () AS pid, id, prediction AS label, v[1] AS x1, v[2] AS x2, v[3] AS x3, v[4] AS x4
+  FROM decoded WHERE v IS NOT NULL AND prediction IS NOT NULL"""
+
+ROW_SILHOUETTES_SQL = _DECODED + pairwise_silhouette(_RAW_POINTS) + """
+SELECT id, label AS prediction, a, b, s AS silhouette FROM scored
+"""
+
+CLUSTER_SILHOUETTES_SQL = _DECODED + pairwise_silhouette(_RAW_POINTS) + """
+SELECT label AS prediction, COUNT(*) AS size,
+       CASE WHEN (SELECT COUNT(DISTINCT label) FROM scored) < 2 THEN NULL ELSE AVG(s) END AS mean_silhouette,
+       COUNT(*) FILTER (WHERE a IS NULL) AS singletons
+FROM scored GROUP BY label
+"""
+
+_SCALED_POINTS = """
+  SELECT pid, id, label,
+         CASE WHEN s1 = 0 THEN 0.0 ELSE y1 / s1 END AS x1, CASE WHEN s2 = 0 THEN 0.0 ELSE y2 / s2 END AS x2,
+         CASE WHEN s3 = 0 THEN 0.0 ELSE y3 / s3 END AS x3, CASE WHEN s4 = 0 THEN 0.0 ELSE y4 / s4 END AS x4
+  FROM (SELECT row_number() OVER () AS pid, id, prediction AS label, v[1] AS y1, v[2] AS y2, v[3] AS y3, v[4] AS y4
+        FROM decoded WHERE v IS NOT NULL AND prediction IS NOT NULL) r,
+       (SELECT COALESCE(stddev_samp(v[1]), 0) AS s1, COALESCE(stddev_samp(v[2]), 0) AS s2,
+               COALESCE(stddev_samp(v[3]), 0) AS s3, COALESCE(stddev_samp(v[4]), 0) AS s4
+        FROM decoded WHERE v IS NOT NULL AND prediction IS NOT NULL) dev"""
+
+STORED_SILHOUETTE_SQL = f"""
+WITH raw_scores AS (
+  {_DECODED.replace("WITH raw AS", "WITH raw AS", 1)}{pairwise_silhouette(_RAW_POINTS)}
+  SELECT COUNT(*) AS rows, CAST(COUNT(DISTINCT label) AS INTEGER) AS clusters,
+         CASE WHEN COUNT(DISTINCT label) < 2 THEN NULL ELSE AVG(s) END AS silhouette_raw
+  FROM scored
+), scaled_scores AS (
+  {_DECODED}{pairwise_silhouette(_SCALED_POINTS)}
+  SELECT CASE WHEN COUNT(DISTINCT label) < 2 THEN NULL ELSE AVG(s) END AS silhouette_scaled FROM scored
+)
+SELECT rows, clusters, silhouette_raw, silhouette_scaled FROM raw_scores, scaled_scores
+"""
