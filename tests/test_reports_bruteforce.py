@@ -13,7 +13,7 @@ import pytest
 from nutriprofile.plans import product_sql, stored, submissions
 from nutriprofile.plans.saved_model import SAVED_CENTROIDS
 from tests.conftest import data_root
-from tests.oracle import normalised, run_sql
+from tests.oracle import run_sql, same_rows
 
 F4 = ["energy_kcal_100g", "fat_100g", "proteins_100g", "carbohydrates_100g"]
 
@@ -82,7 +82,7 @@ def test_brand_mix(spark, odd, current, stored_df):
     g["share"] = g["products"] / g.groupby("brand", dropna=False)["products"].transform("sum")
     want = [(None if pd.isna(r.brand) else r.brand, None if pd.isna(r.prediction) else int(r.prediction), int(r.products), r.share) for r in g.itertuples()]
     got = [tuple(r) for r in stored.brand_cluster_mix(spark, odd).collect()]
-    assert normalised(got) == normalised(want)
+    assert same_rows(got, want)
 
 
 def test_category_mix(spark, odd, current, stored_df):
@@ -96,7 +96,7 @@ def test_category_mix(spark, odd, current, stored_df):
     g["share"] = g["products"] / g.groupby("tag")["products"].transform("sum")
     want = [(r.tag, None if pd.isna(r.prediction) else int(r.prediction), int(r.products), r.share) for r in g.itertuples()]
     got = [tuple(r) for r in stored.category_cluster_mix(spark, odd).collect()]
-    assert normalised(got) == normalised(want)
+    assert same_rows(got, want)
 
 
 def parse_text(t):
@@ -128,7 +128,7 @@ def test_stored_profiles(spark, odd, stored_df):
         m = np.array(g["v"].tolist()).mean(0)
         want.append((int(p), len(g), *m, g["timestamp"].max().to_pydatetime()))
     got = [tuple(r) for r in stored.stored_cluster_profiles(spark, odd).collect()]
-    assert normalised(got) == normalised(want)
+    assert same_rows(got, want)
 
 
 def test_changed_since(spark, odd, current, stored_df):
@@ -202,4 +202,4 @@ def test_conform_matches_python_json(spark, odd):
         if c is not None:
             want.append((e, r.replace(tzinfo=None), *c))
     got = submissions.conform_submissions(spark, odd).drop("event_time", "source").collect()
-    assert normalised([tuple(g) for g in got]) == normalised(want)
+    assert same_rows([tuple(g) for g in got], want)
