@@ -74,7 +74,7 @@ def parse_vector_text(text: str | Column, size: int = 4) -> Column:
 
     # Once the dense pattern has matched, the numbers are the comma-separated body.
     body = F.split(t.substr(F.lit(2), F.length(t) - F.lit(2)), ",")
-    dense = F.transform(body, lambda x: x.cast("double"))
+    dense = F.transform(body, lambda x: x.try_cast("double"))
 
     idx_text = F.regexp_extract(t, sparse_re, 1)
     val_text = F.regexp_extract(t, sparse_re, 2)
@@ -82,7 +82,7 @@ def parse_vector_text(text: str | Column, size: int = 4) -> Column:
         F.transform(F.split(idx_text, ","), lambda s: s.try_cast("int"))
     )
     vals = F.when(val_text == "", F.array().cast("array<double>")).otherwise(
-        F.transform(F.split(val_text, ","), lambda s: s.cast("double"))
+        F.transform(F.split(val_text, ","), lambda s: s.try_cast("double"))
     )
     pairs = F.arrays_zip(idx.alias("i"), vals.alias("v"))
     sparse = F.array(*[F.coalesce(F.get(_at_slot(pairs, j), 0)["v"], F.lit(0.0)) for j in range(size)])
