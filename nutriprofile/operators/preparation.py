@@ -8,13 +8,11 @@ fill makes them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriprofile.functions.nutrients import any_infinite, zero_filled
-from nutriprofile.operators.scaling import fit_deviations, scaled
 from nutriprofile.schema import FEATURES
 
 REASON_NULL_ID = "null_id"
@@ -42,21 +40,3 @@ def unscorable(df: DataFrame, key: str = "id", features: Sequence[str] = FEATURE
 def with_filled_features(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Replace each feature column by its zero-filled value."""
     return df.withColumns({c: zero_filled(c) for c in features})
-
-
-@dataclass
-class Prepared:
-    """Zero-filled rows and the scaler fitted on them."""
-
-    rows: DataFrame
-    features: list[str]
-    deviations: list[float]
-
-    def scaled_columns(self) -> list[Column]:
-        return [scaled(c, d) for c, d in zip(self.features, self.deviations)]
-
-
-def prepare(df: DataFrame, features: Sequence[str] = FEATURES) -> Prepared:
-    """Zero fill the features and fit the per-feature sample deviations."""
-    rows = with_filled_features(df, features)
-    return Prepared(rows, list(features), fit_deviations(rows, list(features)))

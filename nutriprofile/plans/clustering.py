@@ -29,6 +29,7 @@ from nutriprofile.operators.kmeans import (
     refine_centroids,
     vector_frame,
 )
+from nutriprofile.operators.scaling import fit_deviations, scaled
 from nutriprofile.operators.silhouette import mean_silhouette
 from nutriprofile.plans.saved_model import SAVED_CENTROIDS
 from nutriprofile.schema import FEATURES
@@ -50,9 +51,10 @@ def used_products(spark: SparkSession, data_dir: str, extra: Sequence[str] = ())
 
 def scaled_frame(used: DataFrame, features: Sequence[str] = FEATURES) -> tuple[DataFrame, list[float]]:
     """The used rows with scaled features z0.. added, and the deviations."""
-    devs = P.fit_deviations(used, list(features))
-    cols = P.Prepared(used, list(features), devs).scaled_columns()
-    return used.withColumns({z: c for z, c in zip(SCALED, cols)}), devs
+    if len(features) > len(SCALED):
+        raise ValueError(f"at most {len(SCALED)} features are supported")
+    devs = fit_deviations(used, list(features))
+    return used.withColumns({z: scaled(c, d) for z, c, d in zip(SCALED, features, devs)}), devs
 
 
 def fit_profiles(
