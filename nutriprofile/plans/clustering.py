@@ -30,7 +30,7 @@ from nutriprofile.operators.kmeans import (
     vector_frame,
 )
 from nutriprofile.operators.scaling import fit_deviations, scaled
-from nutriprofile.operators.silhouette import mean_silhouette
+from nutriprofile.operators.silhouette import cluster_stats, mean_silhouette, silhouette_columns
 from nutriprofile.plans.saved_model import SAVED_CENTROIDS
 from nutriprofile.schema import FEATURES
 from nutriprofile.session import new_run_dir
@@ -218,9 +218,10 @@ def choose_cluster_count(
         cents = fit_kmeans_vectors(scaled_rows, k=k, seed=seed)
         pred, dist = C.nearest(SCALED, cents)
         labelled = scaled_rows.select(*SCALED, pred.alias("prediction"), dist.alias("d"))
-        cost = labelled.agg(F.sum("d")).collect()[0][0] or 0.0
-        sil, _, _ = mean_silhouette(labelled, "prediction", SCALED)
-        return (k, len(cents), float(cost), sil)
+        stats = cluster_stats(labelled, "prediction", SCALED)
+        _, _, s = silhouette_columns("prediction", SCALED, stats)
+        cost, sil = labelled.agg(F.sum("d"), F.avg(s)).collect()[0]
+        return (k, len(cents), float(cost or 0.0), sil if len(stats) >= 2 else None)
 
     try:
         with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
