@@ -75,3 +75,19 @@ def test_model_save_load(spark, tmp_path):
     df = spark.createDataFrame([(2.2, 5.0)], "a double, b double")
     pred, _ = back.predict()
     assert df.select(pred).collect()[0][0] == 1
+
+
+def test_assignment_matches_mllib_transform(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(5)
+    pts = np.concatenate([rng.normal(loc=m, size=(80, 3)) for m in (0, 4, 8, 12)])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double, c double")
+    vec = df.withColumn("v", array_to_vector(F.array("a", "b", "c")))
+    model = KMeans(k=4, seed=42, featuresCol="v").fit(vec)
+    cents = [list(map(float, c)) for c in model.clusterCenters()]
+    pred, _ = C.nearest(["a", "b", "c"], cents)
+    both = model.transform(vec).select(F.col("prediction").alias("mllib"), pred.alias("ours"))
+    assert both.where(F.col("mllib") != F.col("ours")).count() == 0
