@@ -30,7 +30,7 @@ from nutriprofile.operators.kmeans import (
     vector_frame,
 )
 from nutriprofile.operators.scaling import fit_deviations, scaled
-from nutriprofile.operators.silhouette import cluster_stats, mean_silhouette, silhouette_columns
+from nutriprofile.operators.silhouette import cluster_stats, silhouette_columns
 from nutriprofile.plans.saved_model import SAVED_CENTROIDS
 from nutriprofile.schema import FEATURES
 from nutriprofile.session import new_run_dir
@@ -195,8 +195,14 @@ def silhouette_of_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, se
     scaled_rows, model = fit_profiles(used, k, seed)
     pred, _ = C.nearest(SCALED, model.centroids)
     labelled = scaled_rows.withColumn("prediction", pred).persist(StorageLevel.MEMORY_AND_DISK)
-    raw, rows, clusters = mean_silhouette(labelled, "prediction", list(FEATURES))
-    sc, _, _ = mean_silhouette(labelled, "prediction", SCALED)
+    raw_stats = cluster_stats(labelled, "prediction", list(FEATURES))
+    scaled_stats = cluster_stats(labelled, "prediction", SCALED)
+    _, _, s_raw = silhouette_columns("prediction", list(FEATURES), raw_stats)
+    _, _, s_scaled = silhouette_columns("prediction", SCALED, scaled_stats)
+    raw, sc = labelled.agg(F.avg(s_raw), F.avg(s_scaled)).collect()[0]
+    rows = sum(c.n for c in raw_stats)
+    if len(raw_stats) < 2:
+        raw, sc = None, None
     labelled.unpersist()
     used.unpersist()
     return spark.createDataFrame(
