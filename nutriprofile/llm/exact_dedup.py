@@ -36,15 +36,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     _salt(docs, id_col).alias("salt"))
         .groupBy("digest", "salt", "text").agg(F.max("id").alias("keep"), F.count("*").alias("n"))
         .groupBy("digest", "text").agg(F.max("keep").alias("keep"), F.sum("n").alias("n"))
-        .groupBy("digest").agg(F.max("keep").alias("keep"), F.sum("n").alias("n"), F.count("*").alias("texts"))
-        .select(
-            F.col("digest").alias("class_digest"), "keep",
-            F.when(F.col("texts") == 1, F.col("n"))
-            .otherwise(F.raise_error(F.lit("two different texts share a SHA-256 digest"))).alias("n"),
-        )
+        .select(F.col("digest").alias("class_digest"), F.xxhash64("text").alias("class_hash"), "keep", "n")
     )
-    members = docs.select(docs[id_col].alias("id"), F.sha2(text, 256).alias("digest"))
-    return members.join(classes, members["digest"] == classes["class_digest"]).select(
+    # One row of each text meets all its copies in a plain join, which can be split.
+    members = docs.select(docs[id_col].alias("id"), F.sha2(text, 256).alias("digest"), F.xxhash64(text).alias("hash"))
+    return members.join(classes, (F.col("digest") == F.col("class_digest")) & (F.col("hash") == F.col("class_hash"))).select(
         F.col("id").alias(id_col),
         F.col("keep").alias("keep_id"),
         F.col("n").alias("group_size"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriprofile.llm import decontamination, exact_dedup, mixing
+from nutriprofile.llm import decontamination, exact_dedup, mixing, near_dedup
 from nutriprofile.sources.tables import read_table
 
 
@@ -27,3 +27,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have nearly the same three-word shingles, directly or by way of others?"""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return near_dedup.near_duplicate_groups(docs, shingle=3, distance=3).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
