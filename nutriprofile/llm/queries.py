@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriprofile.llm import decontamination, exact_dedup, mixing, near_dedup
+from nutriprofile.llm import decontamination, exact_dedup, language_id, mixing, near_dedup
 from nutriprofile.sources.tables import read_table
 
 
@@ -34,3 +34,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return near_dedup.near_duplicate_groups(docs, shingle=3, distance=3).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which language is each document in, for a model that hasn't seen a quarter of them?"""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language_id.train(docs.where(F.coalesce(~held_out, F.lit(True))))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language_id.identify(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.rejected").alias("rejected"))
