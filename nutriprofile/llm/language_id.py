@@ -111,7 +111,8 @@ def fit(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 2.0,
     means = np.array([c @ logits[b] / c.sum() for (b, c), _ in held])
     truth = np.array([y for _, y in held])
     rows = np.arange(len(truth))
-    scale = min((0.25, 0.5, 1, 2, 4, 8), key=lambda s: -np.log(_softmax(means * s)[rows, truth] + 1e-12).mean())
+    # Never sharper than trained, else texts unlike any learnt one score high too.
+    scale = min((0.1, 0.25, 0.5, 0.75, 1), key=lambda s: -np.log(_softmax(means * s)[rows, truth] + 1e-12).mean())
     p = _softmax(means * scale)
     right = p.max(axis=1)[p.argmax(axis=1) == truth]
     return LanguageModel(languages, logits * scale, min(0.5, float(np.quantile(right, rejected))) if len(right) else 0.0)
