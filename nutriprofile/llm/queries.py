@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriprofile.llm import decontamination, exact_dedup, language_id, mixing, near_dedup
+from nutriprofile.llm import decontamination, exact_dedup, html_text, language_id, licenses, mixing, near_dedup
 from nutriprofile.sources.tables import read_table
 
 
@@ -43,3 +43,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where(F.coalesce(~held_out, F.lit(True))))
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language_id.identify(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.rejected").alias("rejected"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is the article of each web page?"""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return pages.select("page_id", "url", html_text.extract_main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences does each document name or quote, and where are they named?"""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    named = F.filter("matches", lambda m: m["is_key"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda m: m["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(named, lambda m: m["start"])).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"))
