@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriprofile.llm import decontamination, exact_dedup, html_text, language_id, licenses, mixing, near_dedup
+from nutriprofile.llm import decontamination, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, secrets
 from nutriprofile.sources.tables import read_table
 
 
@@ -66,3 +66,20 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(F.transform(named, lambda m: m["start"])).cast("long").alias("last_word"),
         labels(named).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each document hold passwords, keys, digests or other random strings?"""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = secrets.scan_secrets(docs, secrets.train_ratios(secrets.labelled_strings(docs)))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    counts = [F.size(F.filter("spans", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind, *_ in secrets.FORMS]
+    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def _of_kind(kind: str):
+    return lambda span: span["kind"] == kind
