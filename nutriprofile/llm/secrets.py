@@ -24,7 +24,8 @@ from nutriprofile.llm.expressions import let
 FORMS = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    # The same runs as [0-9a-f]+ would give, without every single letter in between.
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 RANDOM = "random"
 KINDS = [kind for kind, *_ in FORMS] + [RANDOM]
@@ -101,8 +102,8 @@ def labelled_strings(docs: DataFrame, texts: int = 20_000, text_col: str = "text
     text = F.coalesce(docs[text_col], F.lit(""))
     chosen = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     rest = F.col("text")
-    for _, pattern, _, length in FORMS:
-        rest = F.regexp_replace(rest, pattern.replace("[0-9a-f]+", f"[0-9a-f]{{{length},}}"), " ")
+    for _, pattern, _, _ in FORMS:
+        rest = F.regexp_replace(rest, pattern, " ")
     secrets = F.filter(F.flatten(F.array(*[
         F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) for _, pattern, group, _ in FORMS])), _at_least(20))
     return chosen.select(F.explode(F.concat(
