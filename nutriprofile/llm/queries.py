@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriprofile.llm import decontamination, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, secrets
+from nutriprofile.llm import decontamination, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, repeats, secrets
 from nutriprofile.sources.tables import read_table
 
 
@@ -83,3 +83,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _of_kind(kind: str):
     return lambda span: span["kind"] == kind
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without the 400-byte strings that stand anywhere else too?"""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]), length=400)
