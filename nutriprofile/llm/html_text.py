@@ -142,6 +142,8 @@ def main_text(html: str | None) -> str:
     """The blocks of the page's article, one to a line."""
     parser = _Blocks()
     parser.feed(html or "")
+    if parser.rawdata.startswith("<!--"):  # a comment without end takes the rest of the page
+        parser.rawdata = ""
     parser.close()
     parser.end_block()
     blocks = parser.blocks
