@@ -30,6 +30,11 @@ GRAM = 100
 PART = 5_000
 
 
+def _digest(text: Column) -> Column:
+    """The first half of a text's SHA-256, which names it in all tables between."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def _common(a: bytes, b: bytes) -> int:
     """Length of the common prefix."""
     n = min(len(a), len(b))
@@ -112,11 +117,11 @@ def _compare(length: int):
 def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans (digest, start, end) that cover every string of ``length`` bytes standing more than once.
 
-    ``digest`` is the SHA-256 of a text with such strings. Spans may overlap.
+    ``digest`` names a text with such strings. Spans may overlap.
     """
     spark = docs.sparkSession
     out = new_run_dir(spark, "repeats")
-    texts = docs.select(docs[id_col].alias("id"), F.unhex(F.sha2(docs[text_col], 256)).alias("digest"), docs[text_col].alias("text")).where(
+    texts = docs.select(docs[id_col].alias("id"), _digest(docs[text_col]).alias("digest"), docs[text_col].alias("text")).where(
         F.octet_length("text") >= length)
     texts.select("id", "digest", F.explode(_runs(F.col("text"), length)).alias("r")).select("id", "digest", "r.*").write.parquet(f"{out}/runs")
     runs = spark.read.parquet(f"{out}/runs")
@@ -161,7 +166,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                             columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    return texts.join(spans, F.unhex(F.sha2("text", 256)) == F.col("of"), "left").select(
+    return texts.join(spans, _digest(F.col("text")) == F.col("of"), "left").select(
         F.col("id").alias(id_col), removed("text", "spans").alias("r")).select(id_col, "r.*")
 
 
