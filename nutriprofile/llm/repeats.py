@@ -96,6 +96,8 @@ def _compare(length: int):
     """Rows sorted by anchor and pair of parts, to spans; a group may span batches."""
 
     def spans(group: list[tuple]) -> list[tuple]:
+        # Rows that repeat id and text were cut twice.
+        group = list({(g[1], g[2]): g for g in group}.values())
         found = repeats_at_anchor([(g[3], g[4]) for g in group], length)
         return [(group[i][1], group[i][2] - left, group[i][2] + right) for i, left, right in found]
 
@@ -125,19 +127,19 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
         F.octet_length("text") >= length)
     texts.select("id", "digest", F.explode(_runs(F.col("text"), length)).alias("r")).select("id", "digest", "r.*").write.parquet(f"{out}/runs")
     runs = spark.read.parquet(f"{out}/runs")
-    kinds = runs.groupBy("anchor", "run").agg(
-        F.count("*").alias("n"), F.min(F.struct("digest", "id", "first", "last", "place")).alias("one"))
-    kinds.write.parquet(f"{out}/kinds")
-    kinds = spark.read.parquet(f"{out}/kinds")
-    whole = runs.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"]).select(
-        "digest", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    counts = runs.groupBy("anchor", "run").agg(F.count("*").alias("n"))
+    counts.join(counts.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor").where("n > 1 or kinds > 1").write.parquet(f"{out}/shared")
+    # Both sides are plain tables, so that a frequent run's rows can be split.
+    runs.join(spark.read.parquet(f"{out}/shared"), ["anchor", "run"]).write.parquet(f"{out}/repeated")
+    repeated = spark.read.parquet(f"{out}/repeated")
+    whole = repeated.where("n > 1").select("digest", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     # One run of each kind, where an anchor has several kinds.
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(mixed, "anchor").select(
-        "one.digest", "one.id", F.struct("anchor", F.ceil(F.col("kinds") / PART).cast("int").alias("parts"), "one.first", "one.last", "one.place").alias("run")
+    wanted = repeated.where("kinds > 1").groupBy("anchor", "run").agg(
+        F.min(F.struct("digest", "id", "first", "last", "place", "kinds")).alias("one")).select(
+        "one.digest", "one.id", F.struct("anchor", F.ceil(F.col("one.kinds") / PART).cast("int").alias("parts"), "one.first", "one.last", "one.place").alias("run")
     ).groupBy(F.col("digest").alias("of"), F.col("id").alias("of_id")).agg(F.collect_list("run").alias("wanted"))
     sides = texts.join(wanted, (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col("of_id"))).select("digest", "text", "wanted").mapInPandas(
-        _cut(length), "anchor bigint, parts int, digest binary, place int, before binary, after binary").dropDuplicates(["anchor", "digest", "place"])
+        _cut(length), "anchor bigint, parts int, digest binary, place int, before binary, after binary")
     part = F.pmod(F.hash("digest", "place"), F.col("parts"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other).alias("a"), F.greatest(part, other).alias("b")))
     compared = (
