@@ -1,8 +1,10 @@
 """Nearest-centroid assignment with exact squared Euclidean distances.
 
 The centroids are model-sized state (k small vectors) and enter the plan as
-literals, so assignment is a narrow projection inside whole-stage codegen:
-no join, no shuffle, no Python.
+literals, so assignment is a narrow projection: no join, no shuffle, no
+Python. Up to ``UNROLLED`` centroids have a distance expression each, which
+Spark compiles; more are one array literal that a lambda runs over. Both do
+the same arithmetic in the same order.
 """
 
 from __future__ import annotations
@@ -14,24 +16,26 @@ from pyspark.sql import functions as F
 
 from nutriprofile.functions.nutrients import as_column
 
-# Assignment unrolls one distance expression per centroid; beyond this many
-# centroids the generated code would grow too large.
-MAX_CENTROIDS = 256
+UNROLLED = 64
 
 
 def check_centroids(centroids: Sequence[Sequence[float]]) -> list[list[float]]:
     cs = [[float(v) for v in c] for c in centroids]
     if not cs:
         raise ValueError("at least one centroid is needed")
-    if len(cs) > MAX_CENTROIDS:
-        raise ValueError(f"{len(cs)} centroids exceed the supported {MAX_CENTROIDS}")
     dims = {len(c) for c in cs}
     if len(dims) != 1:
         raise ValueError("centroids differ in dimension")
     return cs
 
 
-def squared_distance(x: Sequence[Column], c: Sequence[float]) -> Column:
+def vectors_literal(vectors: Sequence[Sequence[float]]) -> Column:
+    """An array of vectors as one constant, whatever their number."""
+    rows = F.split(F.lit(";".join(",".join(map(repr, v)) for v in vectors)), ";")
+    return F.transform(rows, lambda r: F.split(r, ",").cast("array<double>"))
+
+
+def squared_distance(x: Sequence[Column], c: Sequence[float | Column]) -> Column:
     terms = [(xi - F.lit(ci)) * (xi - F.lit(ci)) for xi, ci in zip(x, c)]
     out = terms[0]
     for t in terms[1:]:
@@ -45,7 +49,9 @@ def distances(x: Sequence[str | Column], centroids: Sequence[Sequence[float]]) -
     xs = [as_column(v).cast("double") for v in x]
     if len(xs) != len(cs[0]):
         raise ValueError("point and centroid dimensions differ")
-    return F.array(*[squared_distance(xs, c) for c in cs])
+    if len(cs) <= UNROLLED:
+        return F.array(*[squared_distance(xs, c) for c in cs])
+    return F.transform(vectors_literal(cs), lambda c: squared_distance(xs, [c[i] for i in range(len(xs))]))
 
 
 def nearest(x: Sequence[str | Column], centroids: Sequence[Sequence[float]]) -> tuple[Column, Column]:

@@ -27,6 +27,8 @@ DEFAULT_K = 5
 DEFAULT_SEED = 42
 DEFAULT_MAX_ITER = 20
 DEFAULT_TOL = 1e-4
+#: Partitions that a small input is dealt out to for a fit.
+FIT_PARTITIONS = 16
 
 
 def fit_kmeans(
@@ -74,19 +76,17 @@ def fit_kmeans_vectors(
     return [[float(v) for v in c] for c in model.clusterCenters()]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's parallelism when the input has fewer partitions.
+def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Round-robin the rows over ``partitions`` when the input has fewer.
 
     Iterative fits read their input many times; a small table stored as one
     file would otherwise run every iteration in one task. Inputs that already
     have enough partitions are left as they are, so large tables are not
     shuffled for this. Round-robin placement is deterministic for a given
-    input layout, so a fit stays reproducible.
+    input layout, and the number doesn't come from the session, so the
+    centroids don't depend on its cores.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions) if df.rdd.getNumPartitions() < partitions else df
 
 
 @dataclass

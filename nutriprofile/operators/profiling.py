@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Physical upper bound per 100 g: energy in kcal, every other nutrient in grams.
@@ -43,20 +43,25 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per column over finite values: exact count and approximate percentiles.
 
-    One scan: the columns are unpivoted into (feature, value) pairs and one
-    grouped ``percentile_approx`` runs per feature. The sketch is merged
-    partially before the shuffle, so its size does not grow with the rows; with
+    One global aggregate with a sketch per column, so a column without finite
+    values has a row too, with count 0 and null percentiles. Sketches are merged
+    partially before the shuffle, so their size does not grow with the rows; with
     ``accuracy`` 10000 the rank error is at most 1/10000 of the count.
     """
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in columns])
-    )
-    long = df.select(pairs.alias("p")).select("p.feature", "p.x")
-    x = F.col("x")
-    finite = long.where(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    q = F.percentile_approx(x, list(probabilities), accuracy)
-    out = finite.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return out.select(
+
+    def finite(name: str) -> Column:
+        x = F.col(name).cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+    wide = df.agg(*[
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.count(finite(c)).alias("n"),
+            F.percentile_approx(finite(c), list(probabilities), accuracy).alias("q"),
+        ).alias(f"s{i}")
+        for i, c in enumerate(columns)
+    ])
+    return wide.select(F.inline(F.array(*[f"s{i}" for i in range(len(columns))]))).select(
         "feature",
         "n",
         *[F.col("q")[i].alias(f"p{int(round(p * 100)):02d}") for i, p in enumerate(probabilities)],

@@ -22,9 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriprofile.functions.nutrients import as_column
-
-# Cluster statistics are unrolled into the per-point expression.
-MAX_CLUSTERS = 256
+from nutriprofile.operators.centroids import UNROLLED, vectors_literal
 
 
 @dataclass
@@ -45,11 +43,8 @@ def cluster_stats(df: DataFrame, label: str, x: Sequence[str | Column]) -> list[
             *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(dim)],
             *[F.var_pop(f"_x{i}").alias(f"v{i}") for i in range(dim)],
         )
-        .limit(MAX_CLUSTERS + 1)
         .collect()
     )
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} cluster labels")
     return [
         ClusterStats(
             r["_label"],
@@ -75,6 +70,8 @@ def silhouette_columns(
     """(a, b, s) for each point; a is null for a singleton, b null with one cluster."""
     lab = as_column(label)
     xs = [as_column(c).cast("double") for c in x]
+    if len(stats) > UNROLLED:
+        return _scores(*_distances_over_array(lab, xs, stats))
     a = None
     for c in stats:
         d = _mean_distance(xs, c)
@@ -88,6 +85,26 @@ def silhouette_columns(
         b = others[0]
     else:
         b = F.lit(None).cast("double")
+    return _scores(a, b)
+
+
+def _distances_over_array(lab: Column, xs: Sequence[Column], stats: Sequence[ClusterStats]) -> tuple[Column, Column]:
+    """(a, b) with the statistics in one array literal: label, n, spread, then the mean."""
+    clusters = vectors_literal([[float(c.label), float(c.n), c.spread, *c.mean] for c in stats])
+
+    def distance(c: Column) -> Column:
+        out = c[2]
+        for i, xi in enumerate(xs):
+            out = out + (xi - c[i + 3]) * (xi - c[i + 3])
+        return out
+
+    own = F.filter(clusters, lambda c: c[0] == lab)
+    a = F.get(F.transform(own, lambda c: F.when(c[1] > 1, distance(c) * c[1] / (c[1] - 1))), F.lit(0))
+    b = F.array_min(F.transform(F.filter(clusters, lambda c: c[0] != lab), distance))
+    return a, b
+
+
+def _scores(a: Column, b: Column) -> tuple[Column, Column, Column]:
     s = (
         F.when(a.isNull() | b.isNull(), F.lit(0.0))
         .when(a == b, F.lit(0.0))

@@ -9,7 +9,6 @@ the final assignment all read them.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -243,20 +242,46 @@ def _agreement(pairs: dict[tuple[int, int], int], total: int) -> float:
     other = sorted({b for _, b in pairs})
     if not total:
         return 1.0
-    if len(other) > 8 or len(base) > 8:
-        # greedy matching beyond what exhaustive search handles quickly
-        used_a, used_b, hit = set(), set(), 0
-        for (a, b), n in sorted(pairs.items(), key=lambda kv: -kv[1]):
-            if a not in used_a and b not in used_b:
-                used_a.add(a)
-                used_b.add(b)
-                hit += n
-        return hit / total
-    best = 0
-    for perm in itertools.permutations(other, min(len(other), len(base))):
-        hit = sum(pairs.get((a, b), 0) for a, b in zip(base, perm))
-        best = max(best, hit)
-    return best / total
+    size = max(len(base), len(other))
+    rows = [[pairs.get((a, b), 0) for b in other] + [0] * (size - len(other)) for a in base]
+    rows += [[0] * size for _ in range(size - len(base))]
+    return sum(rows[i][j] for i, j in enumerate(best_matching(rows))) / total
+
+
+def best_matching(gains: list[list[int]]) -> list[int]:
+    """For each row of a square table its column, so that the sum of the chosen gains is largest.
+
+    Rows join one at a time, each along the path that costs least by the prices
+    of rows and columns so far (the Hungarian method, cubic in the size).
+    """
+    size = len(gains)
+    row_price, column_price = [0] * size, [0] * (size + 1)
+    row_of = [-1] * (size + 1)  # the last column is where a new row starts
+    for new in range(size):
+        row_of[size], column = new, size
+        slack, before, seen = [float("inf")] * size, [size] * size, [False] * (size + 1)
+        while row_of[column] >= 0:
+            seen[column] = True
+            row = row_of[column]
+            for j in range(size):
+                if not seen[j] and (cost := -gains[row][j] - row_price[row] - column_price[j]) < slack[j]:
+                    slack[j], before[j] = cost, column
+            column = min((j for j in range(size) if not seen[j]), key=slack.__getitem__)
+            step = slack[column]
+            for j in range(size + 1):
+                if seen[j]:
+                    row_price[row_of[j]] += step
+                    column_price[j] -= step
+                elif j < size:
+                    slack[j] -= step
+        while column != size:
+            row_of[column] = row_of[before[column]]
+            column = before[column]
+        row_of[size] = -1
+    chosen = [0] * size
+    for j in range(size):
+        chosen[row_of[j]] = j
+    return chosen
 
 
 def cluster_stability(
