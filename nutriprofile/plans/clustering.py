@@ -9,6 +9,7 @@ the final assignment all read them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -236,16 +237,9 @@ def choose_cluster_count(
     return spark.createDataFrame(out, "k int, clusters int, cost double, silhouette double")
 
 
-def _agreement(pairs: dict[tuple[int, int], int], total: int) -> float:
-    """Share of rows whose label maps to the same base cluster under the best one-to-one matching."""
-    base = sorted({a for a, _ in pairs})
-    other = sorted({b for _, b in pairs})
-    if not total:
-        return 1.0
-    size = max(len(base), len(other))
-    rows = [[pairs.get((a, b), 0) for b in other] + [0] * (size - len(other)) for a in base]
-    rows += [[0] * size for _ in range(size - len(base))]
-    return sum(rows[i][j] for i, j in enumerate(best_matching(rows))) / total
+def _match_labels(pairs: dict[tuple[int, int], int], size: int) -> list[int]:
+    """For each base label its partner, so that most rows have matching labels."""
+    return best_matching([[pairs.get((a, b), 0) for b in range(size)] for a in range(size)])
 
 
 def best_matching(gains: list[list[int]]) -> list[int]:
@@ -323,10 +317,10 @@ def cluster_stability(
         pairs = {(r["a"], r["b"]): int(r["n"]) for r in counts}
         total = sum(pairs.values())
         cost = float(sum(r["cost"] for r in counts))
-        shift = max(
-            min(sum((x - y) ** 2 for x, y in zip(c, b)) ** 0.5 for b in base) for c in cents
-        )
-        return (seed, parts, len(cents), cost, shift, _agreement(pairs, total))
+        matched = list(enumerate(_match_labels(pairs, max(len(base), len(cents)))))
+        shift = max(math.dist(base[a], cents[b]) for a, b in matched if a < len(base) and b < len(cents))
+        agreement = sum(pairs.get(m, 0) for m in matched) / total if total else 1.0
+        return (seed, parts, len(cents), cost, shift, agreement)
 
     try:
         with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:

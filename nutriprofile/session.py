@@ -30,7 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder; a local-mode session without one gets a fresh one."""
     d = checkpoint_dir(spark)
-    if d or not spark.sparkContext.master.startswith("local"):
+    master = spark.sparkContext.master
+    if d or not (master == "local" or master.startswith("local[")):
         return d
     d = os.path.join(tempfile.mkdtemp(prefix="nutriprofile-"), "checkpoints")
     spark.conf.set("spark.checkpoint.dir", d)

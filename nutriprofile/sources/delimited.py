@@ -15,27 +15,50 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nutriprofile.functions.nutrients import fill_numeric
 from nutriprofile.schema import EXPORT_FEATURES
 
 
+#: A quote escapes itself, so backslashes are ordinary, and edge spaces stay.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for a quoted empty field while reading, which Spark would take for a missing one.
+EMPTY = "\ufffe\uffff"
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """Write rows as delimited text with a header line; nulls become empty fields."""
-    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    """Write rows as delimited text with a header line, for ``read_delimited`` with ``multi_line``.
+
+    Nulls become empty fields and empty strings become ``""``. Fields with
+    separators, quotes or line breaks are quoted, and quotes inside doubled.
+    """
+    df.write.mode(mode).options(header=True, sep=sep, **EXACT_TEXT).csv(path)
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | str | None = None
+    spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | str | None = None,
+    multi_line: bool = False, infer: bool = True,
 ) -> DataFrame:
-    """Read delimited text with a header. Without ``schema``, column types are inferred."""
+    """Read delimited text with a header. Without ``schema``, types are inferred, or all text unless ``infer``.
+
+    ``multi_line`` reads what ``write_delimited`` wrote without any change,
+    line breaks inside quotes included. A file is then read by one task, so
+    large tables should come in several files.
+    """
     reader = spark.read.option("header", True).option("sep", sep)
+    if multi_line:
+        reader = reader.options(multiLine=True, emptyValue=EMPTY, **EXACT_TEXT)
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer)
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if multi_line:
+        texts = [f.name for f in df.schema if f.dataType == T.StringType()]
+        df = df.withColumns({c: F.when(df[f"`{c}`"] == EMPTY, "").otherwise(df[f"`{c}`"]) for c in texts})
+    return df
 
 
 def preparation_pipeline(

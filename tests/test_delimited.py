@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from nutriprofile.functions.delimited import split_line
+from nutriprofile.sources.delimited import read_delimited, write_delimited
 
 # Made-up delimited lines covering quoting, empty fields and separators.
 CASES = [
@@ -31,3 +32,13 @@ def test_long_fields_do_not_overflow(spark):
     df = spark.createDataFrame([(line,)], "line string")
     got = df.select(split_line("line", ",")).collect()[0][0]
     assert got == ["1", f'{long_name}, "quoted" {long_name}', long_name, "2"]
+
+
+def test_text_comes_back_unchanged(spark, tmp_path):
+    # Made-up names with everything that could break a field.
+    names = [" both ", "a;b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "", None, "\t", "é", ";", '\\"']
+    schema = "id bigint, name string, last string"
+    df = spark.createDataFrame([(i, n, n) for i, n in enumerate(names)], schema)
+    write_delimited(df, str(tmp_path / "t"), sep=";")
+    got = read_delimited(spark, str(tmp_path / "t"), ";", schema, multi_line=True)
+    assert sorted(map(tuple, got.collect())) == [(i, n, n) for i, n in enumerate(names)]
