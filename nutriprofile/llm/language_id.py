@@ -81,7 +81,8 @@ def fit(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 2.0,
     """Fit on four fifths of the texts and calibrate on the rest.
 
     The threshold rejects at most the share ``rejected`` of the texts that were predicted
-    rightly, and nothing that is more likely than not.
+    rightly. It is no higher than a fifth of the way from chance to certainty, so that texts
+    in two of the languages stay.
     """
     languages = tuple(sorted(set(labels)))
     known = [(np.unique(s, return_counts=True), languages.index(y)) for t, y in zip(texts, labels, strict=True) if len(s := subwords(t))]
@@ -115,7 +116,9 @@ def fit(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 2.0,
     scale = min((0.1, 0.25, 0.5, 0.75, 1), key=lambda s: -np.log(_softmax(means * s)[rows, truth] + 1e-12).mean())
     p = _softmax(means * scale)
     right = p.max(axis=1)[p.argmax(axis=1) == truth]
-    return LanguageModel(languages, logits * scale, min(0.5, float(np.quantile(right, rejected))) if len(right) else 0.0)
+    chance = 1 / len(languages)
+    highest = chance + (1 - chance) / 5
+    return LanguageModel(languages, logits * scale, min(highest, float(np.quantile(right, rejected))) if len(right) else 0.0)
 
 
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", rows_per_language: int = 1500, longest: int = 30_000) -> LanguageModel:
