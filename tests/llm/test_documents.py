@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from nutriprofile.llm import decontamination, exact_dedup, licenses, mixing, near_dedup, repeats, secrets
+from nutriprofile.llm.components import connected_components
 from tests.llm.conftest import NAMES, PASSAGE
 
 
@@ -72,6 +73,14 @@ def test_chains_of_close_fingerprints_are_one_group(spark):
         frozenset([(a,), (b,)]) for a in signed for b in signed if 0 < ((a ^ b) % (1 << 64)).bit_count() <= 3}
 
 
+def test_components_of_paths_and_stars(spark):
+    path = [(i, i + 1) for i in range(-20, 20)]
+    star = [(1000, 100 + i) for i in range(30)] + [(100, 1000), (1000, 1000)]
+    links = spark.createDataFrame([*path, *star, (500, 400)], "a bigint, b bigint")
+    roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
+    assert roots == {i: -20 for i in range(-20, 21)} | {i: 100 for i in [*range(100, 130), 1000]} | {400: 400, 500: 400}
+
+
 @pytest.mark.parametrize("items", [
     [(1, PASSAGE), (2, "eight nine ten eleven"), (2, "eight nine ten eleven"), (None, "same row"), (3, None), (4, "")],
     [(1, PASSAGE + " " + PASSAGE), (5, "word0x0 " + PASSAGE)],
