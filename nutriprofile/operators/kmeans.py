@@ -70,10 +70,22 @@ def fit_kmeans_vectors(
     MLlib caches its own copy of an uncached input for the iterations; pass
     a persisted frame to share one cached copy between several fits.
     """
+    return fit_with_rounds(vectors, column, k, seed, max_iter, tol)[0]
+
+
+def fit_with_rounds(
+    vectors: DataFrame,
+    column: str = VECTOR,
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = DEFAULT_MAX_ITER,
+    tol: float = DEFAULT_TOL,
+) -> tuple[list[list[float]], int]:
+    """The centroids and the rounds run; with ``max_iter`` 0, the centroids that a fit starts from."""
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=column, predictionCol="_p").fit(vectors)
-    return [[float(v) for v in c] for c in model.clusterCenters()]
+    return [[float(v) for v in c] for c in model.clusterCenters()], model.summary.numIter
 
 
 def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:

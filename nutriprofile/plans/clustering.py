@@ -26,6 +26,7 @@ from nutriprofile.operators.kmeans import (
     ProfileModel,
     fit_kmeans,
     fit_kmeans_vectors,
+    fit_with_rounds,
     refine_centroids,
     vector_frame,
 )
@@ -331,3 +332,35 @@ def cluster_stability(
         out,
         "seed int, partitions int, clusters int, cost double, max_centroid_shift double, agreement double",
     )
+
+
+def kmeans_initialisation_report(
+    spark: SparkSession,
+    data_dir: str,
+    layouts: Sequence[int] = (4, 8, 16),
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Where fits of the same rows start and end when the rows are divided into other parts.
+
+    The seed draws the first centroids part by part, so another division starts
+    from other rows and may end in other clusters.
+    """
+    scaled_rows, _ = scaled_frame(used_products(spark, data_dir))
+    vectors = vector_frame(scaled_rows, SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(parts: int) -> list[tuple]:
+        data = vectors.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        first, _ = fit_with_rounds(data, k=k, seed=seed, max_iter=0)
+        last, rounds = fit_with_rounds(data, k=k, seed=seed)
+        data.unpersist()
+        return [(parts, i, a, b, rounds) for i, (a, b) in enumerate(zip(first, last, strict=True))]
+
+    try:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+            out = [row for rows in pool.map(one, layouts) for row in rows]
+    finally:
+        vectors.unpersist()
+    return spark.createDataFrame(
+        out, "parts int, cluster int, initial_centroid array<double>, centroid array<double>, iterations int"
+    )

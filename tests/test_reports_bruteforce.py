@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nutriprofile.plans import product_sql, stored, submissions
+from nutriprofile.plans import product_sql, products, stored, submissions
 from nutriprofile.plans.saved_model import SAVED_CENTROIDS
 from tests.conftest import data_root
 from tests.oracle import run_sql, same_rows
@@ -203,3 +203,48 @@ def test_conform_matches_python_json(spark, odd):
             want.append((e, r.replace(tzinfo=None), *c))
     got = submissions.conform_submissions(spark, odd).drop("event_time", "source").collect()
     assert same_rows([tuple(g) for g in got], want)
+
+
+def sample_deviation(values):
+    """As a plain two-pass sum; not a number where a value is infinite."""
+    if any(math.isinf(v) for v in values):
+        return math.nan
+    if len(values) < 2:
+        return 0.0
+    mean = math.fsum(values) / len(values)
+    return math.sqrt(math.fsum((v - mean) ** 2 for v in values) / (len(values) - 1))
+
+
+def zero_filled(value):
+    return 0.0 if value is None or math.isnan(value) else value
+
+
+def sort_key(row):
+    return tuple(repr(v) for v in row)
+
+
+def test_prepared_products(spark, odd):
+    source = duckdb.sql(f"SELECT id, code, {', '.join(F4)}, sugars_100g, salt_100g FROM read_parquet('{odd}/products.parquet')").fetchall()
+    rows = [(i or 0, code, *map(zero_filled, numbers)) for i, code, *numbers in source]
+    deviations = [sample_deviation([r[2 + slot] for r in rows]) for slot in range(4)]
+    prepared = products.prepare_products(spark, odd)
+    assert prepared.columns[-2:] == ["features", "scaled_features"]
+    got = prepared.select("id", "code", *F4, "sugars_100g", "salt_100g", "features", "scaled_features").collect()
+    assert sorted((tuple(r)[:8] for r in got), key=sort_key) == sorted(rows, key=sort_key)
+    for r in got:
+        assert r.features == [r[c] for c in F4]
+        expected = [0.0 if d == 0 else x / d for x, d in zip(r.features, deviations, strict=True)]
+        assert r.scaled_features == pytest.approx(expected, rel=1e-9, nan_ok=True)
+
+
+def test_quantiles_lie_at_their_ranks(spark, odd):
+    source = duckdb.sql(f"SELECT {', '.join(F4)} FROM read_parquet('{odd}/products.parquet')").fetchall()
+    got = {r.feature: r for r in products.approx_nutrient_quantiles(spark, odd).collect()}
+    assert set(got) == set(F4)
+    for slot, name in enumerate(F4):
+        finite = sorted(r[slot] for r in source if r[slot] is not None and math.isfinite(r[slot]))
+        assert got[name].n == len(finite)
+        for share in (0.01, 0.25, 0.5, 0.75, 0.99):
+            value, slack = got[name][f"p{round(share * 100):02d}"], 1 + len(finite) / 10_000
+            below, up_to = sum(v < value for v in finite), sum(v <= value for v in finite)
+            assert below - slack <= share * len(finite) <= up_to + slack
