@@ -50,15 +50,16 @@ def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def anchored_runs(data: bytes, gram: int, length: int) -> np.ndarray:
+def anchored_runs(data: bytes, gram: int, length: int, step: int = PIECE) -> np.ndarray:
     """Runs of neighbouring strings of ``length`` bytes with the same anchor.
 
     Rows are anchor hash, hash of all bytes of the run, first and last start of a string,
-    and the anchor's place. Equal runs have equal hashes.
+    and the anchor's place. Equal runs have equal hashes. ``step`` strings are worked on at
+    once; a run across their border becomes two with the same anchor and place.
     """
     rows = [np.zeros((5, 0), np.int64)]
-    for at in range(0, len(data) - length + 1, PIECE):
-        piece = np.frombuffer(data, np.uint8, min(PIECE + length - 1, len(data) - at), at)
+    for at in range(0, len(data) - length + 1, step):
+        piece = np.frombuffer(data, np.uint8, min(step + length - 1, len(data) - at), at)
         hashes, sums, inverses = _gram_hashes(piece, gram)
         # With the place in the low bits, the first of equal hashes is the least.
         least = _window_minima((hashes >> PLACE << PLACE) | np.arange(len(hashes), dtype=np.uint64), length - gram + 1)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutriprofile.llm.anchors import anchored_runs
+from nutriprofile.llm.anchors import PIECE, anchored_runs
 from nutriprofile.session import new_run_dir
 
 GRAM = 100
@@ -70,10 +70,12 @@ def repeats_at_anchor(sides: list[tuple[bytes, bytes]], length: int) -> Iterator
 
 
 def _runs(text: Column, length: int) -> Column:
+    step = PIECE
+
     @F.pandas_udf("array<struct<anchor: bigint, run: bigint, first: int, last: int, place: int>>")
     def runs(texts: pd.Series) -> pd.Series:
         names = ("anchor", "run", "first", "last", "place")
-        return pd.Series([[dict(zip(names, row, strict=True)) for row in anchored_runs((t or "").encode(), GRAM, length).T.tolist()] for t in texts])
+        return pd.Series([[dict(zip(names, row, strict=True)) for row in anchored_runs((t or "").encode(), GRAM, length, step).T.tolist()] for t in texts])
 
     return runs(text)
 
@@ -96,8 +98,9 @@ def _compare(length: int):
     """Rows sorted by anchor and pair of parts, to spans; a group may span batches."""
 
     def spans(group: list[tuple]) -> list[tuple]:
-        # Rows that repeat id and text were cut twice.
-        group = list({(g[1], g[2]): g for g in group}.values())
+        # Rows that repeat id and text were cut twice. Two runs of a long text may share
+        # their place; they have fewer than ``length`` bytes in common.
+        group = list({(g[1], g[2], len(g[3]), len(g[4])): g for g in group}.values())
         found = repeats_at_anchor([(g[3], g[4]) for g in group], length)
         return [(group[i][1], group[i][2] - left, group[i][2] + right) for i, left, right in found]
 

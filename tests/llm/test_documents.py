@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -155,6 +156,24 @@ def test_repeated_strings_go_wherever_they_stand(spark):
     assert set(map(tuple, repeats.remove_repeats(table, length).collect())) == expected
 
 
+def test_repeats_across_the_pieces_of_a_long_text(spark, monkeypatch):
+    length, step = 150, 256
+    monkeypatch.setattr(repeats, "PIECE", step)
+    random = np.random.default_rng(5)
+    long = "".join(map(chr, random.integers(97, 123, 40 * step)))
+    # Other texts hold passages that begin or end close to where the long one is cut.
+    passages = [long[n * step + shift : n * step + shift + 170] for n, shift in zip(range(1, 38, 2), range(-171, 19, 10), strict=True)]
+    texts = [long, *(f"{i:03d}{p}{i:03d}" for i, p in enumerate(passages))]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), length)
+    assert {r["doc_id"]: r["n_removed"] for r in found.collect()} == {i: _repeated_bytes(texts, i, length) for i in range(len(texts))}
+
+
+def _repeated_bytes(texts, which, length):
+    counts = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    text = texts[which]
+    return len({j for i in range(len(text) - length + 1) if counts[text[i : i + length]] > 1 for j in range(i, i + length)})
+
+
 def test_parts_of_a_frequent_anchor_meet(spark, monkeypatch):
     monkeypatch.setattr(repeats, "PART", 2)
     common = "".join(chr(97 + i * 7 % 25) for i in range(150)) + "common"
