@@ -3,10 +3,13 @@
 A streaming parser turns a page into blocks of text and counts the tags in each. Blocks
 with much text for their tags are content: the ratio is smoothed over neighbouring blocks
 with a Gaussian, so that a heading or a short paragraph goes with the text around it, and
-the smoothed ratios are split into two clusters. The content element that holds most of
-the upper cluster is the article; a page without such elements gives the upper cluster
-itself. Elements that are never part of an article (menus, adverts, forms, comments and
-the like) are known by tag, role, class or id, and take no part.
+the logarithms of the ratios are split into two clusters. The content element that holds
+most of the upper cluster is the article. On a page without such elements it is the
+smallest element around the whole upper cluster. All text of the article stays, also that
+of blocks in the lower cluster.
+
+Elements that are never part of an article (menus, adverts, forms, comments and the like)
+are known by tag, role, class or id, and take no part.
 
 A null or empty page and one without any article text give an empty text.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,29 +45,48 @@ NEVER_NAMES = frozenset(
     "cookies disclaimer disqus footer gdpr hidden masthead menu modal nav navbar navigation newsletter notice overlay pagination "
     "popup promo promoted promotion recommended related respond share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription toolbar widget".split())
+#: Elements that are a part of an article rather than a whole one.
+PARTS = frozenset("p pre blockquote figure figcaption h1 h2 h3 h4 h5 h6 ul ol li dl dt dd".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: Standard deviation of the Gaussian, in blocks.
 SPREAD = 1.0
+#: Characters for each tag from which a block is content, however much text others have.
+PROSE = 25
+
+
+class _Block(NamedTuple):
+    text: str
+    tags: int
+    content: int
+    """Number of its content element, or 0."""
+    element: int
+    linked: bool
+    """Whether all text is in links."""
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, tags, content element) from the parser's events."""
+    """Collects blocks of text and the elements around them from the parser's events."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements as (tag, whether it is left out, number of its content element or 0).
-        self.open: list[tuple[str, bool, int]] = []
-        self.blocks: list[tuple[str, int, int]] = []
+        #: Open elements as (tag, whether it is left out, number of its content element or 0, its own number).
+        self.open: list[tuple[str, bool, int, int]] = []
+        #: Elements that end a block, as (number of the one around it, tag); the first is the page.
+        self.elements: list[tuple[int, str]] = [(0, "")]
+        self.blocks: list[_Block] = []
         self.text: list[str] = []
+        self.linked = True
         self.tags = 0
         self.contents = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((text, self.tags, self.open[-1][2] if self.open else 0))
+            _, _, content, element = self.open[-1] if self.open else ("", False, 0, 0)
+            self.blocks.append(_Block(text, self.tags, content, element, self.linked))
             self.tags = 0
         self.text.clear()
+        self.linked = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -73,14 +96,17 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        if tag in ENDS_PARAGRAPH and any(t == "p" for t, _, _ in self.open[-8:]):
+        if tag in ENDS_PARAGRAPH and any(t == "p" for t, *_ in self.open[-8:]):
             self._close("p")
-        _, out, content = self.open[-1] if self.open else ("", False, 0)
+        _, out, content, element = self.open[-1] if self.open else ("", False, 0, 0)
         out = out or self._left_out(tag, dict(attrs), content)
+        if tag not in INLINE and not out:
+            self.elements.append((element, tag))
+            element = len(self.elements) - 1
         if not content and not out and tag in CONTENT:
             self.contents += 1
             content = self.contents
-        self.open.append((tag, out, content))
+        self.open.append((tag, out, content, element))
 
     @staticmethod
     def _left_out(tag: str, attrs: dict[str, str | None], content: int) -> bool:
@@ -118,10 +144,28 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
+            self.linked = self.linked and (any(t == "a" for t, *_ in self.open[-4:]) or not data.strip())
+
+    def around(self, blocks: list[_Block]) -> int:
+        """The smallest element around all these blocks that can be a whole article."""
+        found = blocks[0].element
+        for block in blocks:
+            other = block.element
+            while found != other:  # an element's number is higher than that of any around it
+                found, other = min(found, other), self.elements[max(found, other)][0]
+        while self.elements[found][1] in PARTS:
+            found = self.elements[found][0]
+        return found
+
+    def within(self, blocks: list[_Block], element: int) -> list[bool]:
+        inside: list[bool] = []
+        for i, (around, _) in enumerate(self.elements):
+            inside.append(i == element or bool(i and inside[around]))
+        return [inside[b.element] for b in blocks]
 
 
 def _upper_cluster(ratios: np.ndarray) -> np.ndarray:
-    """Which ratios, smoothed over their neighbours, are nearer to the upper of two means."""
+    """Which logarithms of ratios, smoothed over their neighbours, are nearer to the upper of two means, or those of prose."""
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SPREAD**2))
     padded = np.pad(ratios, 3)
@@ -135,7 +179,7 @@ def _upper_cluster(ratios: np.ndarray) -> np.ndarray:
         if means == (low, high):
             break
         low, high = means
-    return upper
+    return upper | (smooth >= np.log(PROSE))
 
 
 def main_text(html: str | None) -> str:
@@ -149,14 +193,20 @@ def main_text(html: str | None) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    upper = _upper_cluster(np.array([len(text) / max(1, tags) for text, tags, _ in blocks]))
+    upper = _upper_cluster(np.log([len(b.text) / max(1, b.tags) for b in blocks]))
     held = [0] * (parser.contents + 1)
-    for (text, _, content), chosen in zip(blocks, upper, strict=True):
-        held[content] += len(text) * bool(chosen)
+    for block, chosen in zip(blocks, upper, strict=True):
+        held[block.content] += len(block.text) * bool(chosen)
     article = max(range(1, len(held)), key=held.__getitem__, default=0)
     if article and held[article]:
-        return "\n".join(text for text, _, content in blocks if content == article)
-    return "\n".join(text for (text, _, _), chosen in zip(blocks, upper, strict=True) if chosen)
+        return "\n".join(b.text for b in blocks if b.content == article)
+    element = parser.around([b for b, chosen in zip(blocks, upper, strict=True) if chosen])
+    inside = [(b, chosen) for b, chosen, within in zip(blocks, upper, parser.within(blocks, element), strict=True) if within]
+    if parser.elements[element][1] in ("", "html", "body"):
+        # Nothing sets the article apart from the page's menus, which are links only.
+        text = [i for i, (b, chosen) in enumerate(inside) if chosen or not b.linked]
+        inside = inside[text[0] : text[-1] + 1]
+    return "\n".join(b.text for b, _ in inside)
 
 
 def extract_main_text(html: Column) -> Column:

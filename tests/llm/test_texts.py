@@ -29,6 +29,7 @@ def test_languages_of_odd_rows(docs, no_docs):
     assert language_id.keep_identified(docs, nothing).count() == 0
 
 
+ORDINARY = f"<p>{'word ' * 60}</p>"
 PAGES = {
     "article": (
         "<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a></ul></nav><header>Site</header>"
@@ -40,6 +41,15 @@ PAGES = {
         "<div class=menu>a b c</div><div><h2>Title</h2><p>A paragraph long enough to be read by someone, with more to say.</p>"
         "<p>Another one that goes on for about as long as the first did.</p></div><ul><li><a href=x>x</a><li><a href=y>y</a></ul>",
         "Title\nA paragraph long enough to be read by someone, with more to say.\nAnother one that goes on for about as long as the first did."),
+    "one long paragraph": (
+        f"<div><h1>T</h1>{ORDINARY * 20}<p>{'long ' * 2000}</p>{ORDINARY * 20}<ul><li>a<li>b</ul><p>End.</p></div><ul><li><a href=x>x</a></ul>",
+        "\n".join(["T", *["word " * 59 + "word"] * 20, "long " * 1999 + "long", *["word " * 59 + "word"] * 20, "a", "b", "End."])),
+    "article in sections": (
+        f"<div><div>{ORDINARY * 3}<p>{'long ' * 2000}</p>{ORDINARY * 3}</div><div>{ORDINARY * 9}</div></div>",
+        "\n".join([*["word " * 59 + "word"] * 3, "long " * 1999 + "long", *["word " * 59 + "word"] * 12])),
+    "nothing around the article": (
+        f"<body><ul><li><a href=x>x</a><li><a href=y>y</a></ul><h1>T</h1>{ORDINARY}<p>End.</p><ul><li><a href=x>x</a></ul>",
+        "\n".join(["T", "word " * 59 + "word", "End."])),
     "only markup": ("<html><body><nav>x</nav><!-- open", ""),
     "empty": ("", ""),
     "null": (None, ""),
