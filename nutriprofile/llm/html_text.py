@@ -9,7 +9,9 @@ smallest element around the whole upper cluster. All text of the article stays,
 of blocks in the lower cluster.
 
 Elements that are never part of an article (menus, adverts, forms, comments and the like)
-are known by tag, role, class or id, and take no part.
+are known by tag, role, class or id, and take no part. A name alone doesn't rule out a
+content element, nor what surrounds one with most of the page's text, unless it is that of
+comments.
 
 A null or empty page and one without any article text give an empty text.
 """
@@ -39,12 +41,21 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol "
     "p pre section table ul".split())
 NEVER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu menubar alert form".split())
-#: Words of class and id names that mark what surrounds an article.
+#: Class and id names, or last words of such, that mark what surrounds an article.
 NEVER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer disqus footer gdpr hidden masthead menu modal nav navbar navigation newsletter notice overlay pagination "
     "popup promo promoted promotion recommended related respond share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription toolbar widget".split())
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
+#: Names that mean something else as the last word of a longer one, such as overflow-hidden.
+WHOLE_NAMES = frozenset("hidden share skip social widget".split())
+#: Last words that say nothing about what an element holds.
+PLAIN_WORDS = frozenset("bar box button buttons item items link links list posts slot unit".split())
+#: Words of names that tell what else a page has, such as has-sidebar.
+STATE_WORDS = frozenset("has no with without".split())
+#: Elements whose ids are often made from the text of a heading.
+HEADED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 #: Elements that are a part of an article rather than a whole one.
 PARTS = frozenset("p pre blockquote figure figcaption h1 h2 h3 h4 h5 h6 ul ol li dl dt dd".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -55,6 +66,20 @@ SPREAD = 1.0
 PROSE = 25
 
 
+def _surrounding(tag: str, attrs: dict[str, str | None]) -> str:
+    """The name by which an element isn't part of an article, or an empty string."""
+    ids = (attrs.get("id") or "").split()
+    for name in (attrs.get("class") or "").split() + ids:
+        words = [w.lower() for w in _NAME.findall(name)]
+        if not STATE_WORDS.isdisjoint(words):
+            continue
+        while len(words) > 1 and words[-1] in PLAIN_WORDS:
+            words.pop()
+        if words and words[-1] in NEVER_NAMES and (len(words) == 1 or (words[-1] not in WHOLE_NAMES and not (tag in HEADED and name in ids))):
+            return words[-1]
+    return ""
+
+
 class _Block(NamedTuple):
     text: str
     tags: int
@@ -72,8 +97,8 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         #: Open elements as (tag, whether it is left out, number of its content element or 0, its own number).
         self.open: list[tuple[str, bool, int, int]] = []
-        #: Elements that end a block, as (number of the one around it, tag); the first is the page.
-        self.elements: list[tuple[int, str]] = [(0, "")]
+        #: Elements that end a block, as (number of the one around it, tag, name that marks surroundings); the first is the page.
+        self.elements: list[tuple[int, str, str]] = [(0, "", "")]
         self.blocks: list[_Block] = []
         self.text: list[str] = []
         self.linked = True
@@ -99,10 +124,15 @@ class _Blocks(HTMLParser):
         if tag in ENDS_PARAGRAPH and any(t == "p" for t, *_ in self.open[-8:]):
             self._close("p")
         _, out, content, element = self.open[-1] if self.open else ("", False, 0, 0)
-        out = out or self._left_out(tag, dict(attrs), content)
-        if tag not in INLINE and not out:
-            self.elements.append((element, tag))
-            element = len(self.elements) - 1
+        named = dict(attrs)
+        out = out or self._left_out(tag, named, content)
+        if not out:
+            name = _surrounding(tag, named) if attrs and tag not in ("html", "body") else ""
+            if tag in INLINE:
+                out = bool(name)
+            else:
+                self.elements.append((element, tag, name))
+                element = len(self.elements) - 1
         if not content and not out and tag in CONTENT:
             self.contents += 1
             content = self.contents
@@ -114,14 +144,7 @@ class _Blocks(HTMLParser):
             return False
         if tag in NEVER or (tag == "header" and not content) or "hidden" in attrs:
             return True
-        if not attrs:
-            return False
-        names = _NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-        return (
-            (attrs.get("role") or "").lower() in NEVER_ROLES
-            or any(n.lower() in NEVER_NAMES for n in names)
-            or bool(_HIDDEN.search(attrs.get("style") or ""))
-        )
+        return bool(attrs) and ((attrs.get("role") or "").lower() in NEVER_ROLES or bool(_HIDDEN.search(attrs.get("style") or "")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -146,6 +169,25 @@ class _Blocks(HTMLParser):
             self.text.append(data)
             self.linked = self.linked and (any(t == "a" for t, *_ in self.open[-4:]) or not data.strip())
 
+    def article_blocks(self) -> list[_Block]:
+        """The blocks outside all elements that are left out for their names."""
+        commented, left_out = [], []
+        for around, _, name in self.elements:
+            commented.append(name in COMMENT_NAMES or bool(commented and commented[around]))
+        sizes = [0] * len(self.elements)
+        for block in self.blocks:
+            sizes[block.element] += len(block.text) * (not commented[block.element])
+        total = sum(sizes)
+        holds = [False] * len(self.elements)
+        for i in range(len(self.elements) - 1, 0, -1):
+            around, tag, _ = self.elements[i]
+            holds[i] = holds[i] or (tag in CONTENT and 2 * sizes[i] > total)
+            holds[around] = holds[around] or holds[i]
+            sizes[around] += sizes[i]
+        for i, (around, tag, name) in enumerate(self.elements):
+            left_out.append(commented[i] or bool(name and tag not in CONTENT and not holds[i]) or bool(i and left_out[around]))
+        return [b for b in self.blocks if not left_out[b.element]]
+
     def around(self, blocks: list[_Block]) -> int:
         """The smallest element around all these blocks that can be a whole article."""
         found = blocks[0].element
@@ -159,7 +201,7 @@ class _Blocks(HTMLParser):
 
     def within(self, blocks: list[_Block], element: int) -> list[bool]:
         inside: list[bool] = []
-        for i, (around, _) in enumerate(self.elements):
+        for i, (around, _, _) in enumerate(self.elements):
             inside.append(i == element or bool(i and inside[around]))
         return [inside[b.element] for b in blocks]
 
@@ -190,7 +232,7 @@ def main_text(html: str | None) -> str:
         parser.rawdata = ""
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = parser.article_blocks()
     if not blocks:
         return ""
     upper = _upper_cluster(np.log([len(b.text) / max(1, b.tags) for b in blocks]))

@@ -50,6 +50,12 @@ PAGES = {
     "nothing around the article": (
         f"<body><ul><li><a href=x>x</a><li><a href=y>y</a></ul><h1>T</h1>{ORDINARY}<p>End.</p><ul><li><a href=x>x</a></ul>",
         "\n".join(["T", "word " * 59 + "word", "End."])),
+    "names of wrappers": (
+        "<div class='content-sidebar-wrap'><div class='page has-sidebar'><article class='post comment-open'><p class=overflow-hidden>Text.</p>"
+        "<h2 id=market-share>Market share</h2><div class='comment-list'>Nice!</div></article><div class=left-sidebar>More</div></div></div>",
+        "Text.\nMarket share"),
+    "article in an overlay": ("<div class=overlay><article class=promo><p>All there is to read.</article></div><div class=sidebar><article>More</article></div>", "All there is to read."),
+    "long comment": ("<article><p>Text.</article><div class=comments><article>Longer than what it is about.</article></div>", "Text."),
     "only markup": ("<html><body><nav>x</nav><!-- open", ""),
     "empty": ("", ""),
     "null": (None, ""),
