@@ -96,6 +96,24 @@ def test_events_fold_into_final_messages(spark):
     assert chat.format_conversations(events.limit(0)).count() == 0
 
 
+def test_long_conversations_go_on_in_further_rows(spark, monkeypatch):
+    # Made-up logs; the ids are too large for a double, and rows without one are a conversation.
+    long, other = 2**60 + 1, 2**60
+    events = spark.range(3000).selectExpr(
+        f"case id % 3 when 0 then {long} when 1 then {other} end as conv_id", "id as seq", "if(id div 3 % 4 = 0, 'message', 'delta') as kind",
+        "if(id div 12 % 2 = 0, 'user', 'assistant') as role", "concat(id, ' <|') as text")
+    whole = {r["conv_id"]: r for r in chat.format_conversations(events).collect()}
+    digests = set(chat.transcript_digests(chat.format_conversations(events)).collect())
+    assert set(whole) == {long, other, None} and {r["n_turns"] for r in digests} == {250}
+    monkeypatch.setattr(chat, "PART", 500)
+    parts = sorted(chat.format_conversations(events).collect(), key=lambda r: r["part"])
+    assert max(len(r["transcript"]) for r in parts) < 600
+    for conversation, row in whole.items():
+        assert "".join(r["transcript"] for r in parts if r["conv_id"] == conversation) == row["transcript"]
+    for in_order in (False, True):
+        assert set(chat.transcript_digests(chat.format_conversations(events), in_order).collect()) == digests
+
+
 def test_pipeline_stages_take_any_rows(spark, docs, no_docs):
     import corpus_pipeline
 
