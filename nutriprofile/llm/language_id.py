@@ -122,18 +122,18 @@ def fit(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 2.0,
 
 
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", rows_per_language: int = 1500, longest: int = 30_000) -> LanguageModel:
-    """Fit on about ``rows_per_language`` labelled rows of each language.
+    """Fit on about ``rows_per_language`` different labelled texts of each language.
 
-    Only these reach the driver. They are chosen by a hash of the text, among texts of up to
-    ``longest`` characters.
+    Only these reach the driver, each once however many copies there are. They are chosen by
+    a hash of the text, among texts of up to ``longest`` characters.
     """
     labelled = docs.select(docs[text_col].alias("text"), docs[label_col].cast("string").alias("label")).where("label is not null")
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    counts = {r["label"]: r["count"] for r in labelled.select("label", F.xxhash64("text")).distinct().groupBy("label").count().collect()}
     if not counts:
         return fit([], [])
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000
-    sample = labelled.where((F.char_length("text") <= longest) & drawn).toPandas().sort_values(["label", "text"])
+    sample = labelled.where((F.char_length("text") <= longest) & drawn).distinct().toPandas().sort_values(["label", "text"])
     return fit(sample["text"].tolist(), sample["label"].tolist())
 
 

@@ -29,6 +29,12 @@ def test_languages_of_odd_rows(docs, no_docs):
     assert language_id.keep_identified(docs, nothing).count() == 0
 
 
+def test_copies_count_once_in_training(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "fit", lambda texts, labels: list(zip(texts, labels, strict=True)))
+    docs = spark.range(3000).selectExpr("concat('text ', greatest(id, 2980)) as text", "'en' as lang")
+    assert language_id.train(docs, rows_per_language=50) == [(f"text {i}", "en") for i in range(2980, 3000)]
+
+
 ORDINARY = f"<p>{'word ' * 60}</p>"
 PAGES = {
     "article": (
