@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriprofile.llm import decontamination, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, repeats, secrets
+from nutriprofile.llm import decontamination, exact_dedup, html_text, language_id, licenses, mixing, near_dedup, repeats, resampling, secrets, toxicity
 from nutriprofile.sources.tables import read_table
 
 
@@ -88,3 +88,22 @@ def _of_kind(kind: str):
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without the 400-byte strings that stand anywhere else too?"""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]), length=400)
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tenth of the documents is drawn to resemble the benchmark, and how close is each?"""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return resampling.importance_ranks(docs, read_table(spark, data_dir, "benchmark")).drop("row_key")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document toxic, for a model that hasn't seen the labels of a quarter of them?"""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
+
+    def held_out(doc_id: Column) -> Column:
+        return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2, F.lit(False))
+
+    model = toxicity.train(docs, labels.where(~held_out(F.col("doc_id"))))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
