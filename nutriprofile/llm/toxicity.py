@@ -45,7 +45,7 @@ LEXICONS = 6
 #: Words in these lists, and words that the classifier knows.
 FEATURES = 500
 #: Voters whose votes go together more than this, beyond what the label explains, depend on each other.
-DEPENDENT = 0.1
+DEPENDENT = 0.5
 
 
 def text_words(text: str | None) -> set[str]:
