@@ -22,45 +22,60 @@ from nutriprofile.llm.lineage import checkpointed
 
 #: Most fingerprints in one broadcast; a row holds the words around it, about 300 bytes.
 BLOCK_ROWS = 100_000
-#: Bits of a fingerprint that hold its place; Java's arrays have no more elements.
-PLACE_BITS = 31
+#: New words of a piece. Texts are cut up, so that no row holds more words than a piece.
+PIECE = 256
+#: Bits of a fingerprint that hold its place in the piece.
+PLACE_BITS = 16
 
 
-def fingerprints(words: Column, gram: int, width: int) -> Column:
+def _cut(words: Column, span: int) -> Column:
+    """Array of pieces (at, words), one at least; each word stands in one with all words near it."""
+    step = max(PIECE, 2 * span)
+    last = F.greatest(F.lit(0), F.floor((F.size(words) - 1) / step)).cast("int")
+
+    def piece(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.slice(words, at + 1, step + 3 * span).alias("words"))
+
+    return F.transform(F.sequence(F.lit(0), last), lambda k: piece(F.greatest(F.lit(0), k * step - span)))
+
+
+def fingerprints(words: Column, length: int) -> Column:
     """Array of fingerprints: the hash of a gram above ``PLACE_BITS``, and its first word's place.
 
-    Of equal hashes in a window the first counts, so equal windows choose the same gram.
+    Each window of ``length`` words has one. Of equal hashes in a window the first counts,
+    so equal windows choose the same gram. Other lengths give other hashes.
     """
+    gram = min(5, length)
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     grams = let(hashes, lambda h: F.when(F.size(h) >= gram, F.transform(
         F.sequence(F.lit(0), F.size(h) - gram),
-        lambda i: F.shiftleft(F.shiftright(F.xxhash64(*[h[i + j] for j in range(gram)]), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")),
+        lambda i: F.shiftleft(F.shiftright(F.xxhash64(F.lit(length), *[h[i + j] for j in range(gram)]), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long")),
     )).otherwise(F.array().cast("array<bigint>")))
-    return F.array_distinct(sliding_min(grams, width))
+    return F.array_distinct(sliding_min(grams, length - gram + 1))
 
 
 def _place(fingerprint: Column) -> Column:
     return fingerprint.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
 
 
-def benchmark_index(items: DataFrame, span: int, item_col: str, text_col: str) -> tuple[DataFrame, int, int]:
-    """Fingerprints of the items with the words around them; gram length and window width.
+def benchmark_index(items: DataFrame, span: int, item_col: str, text_col: str) -> tuple[DataFrame, list[int]]:
+    """Fingerprints of the items with the words around them, and the lengths that have to be in a text.
 
-    The shortest item decides how far apart fingerprints may be.
+    An item below ``span`` words has to be there as a whole. It is listed under its own
+    length, so that short items don't bring the fingerprints of longer ones closer together.
     """
-    words = checkpointed(items.select(items[item_col].alias("item"), plain_words(items[text_col]).alias("words")).where(F.size("words") > 0))
-    least = min(span, words.agg(F.min(F.size("words"))).first()[0] or span)
-    gram = min(5, least)
-    width = least - gram + 1
-    index = (
-        words.select("item", "words", F.explode(fingerprints(F.col("words"), gram, width)).alias("f"))
-        .select(
-            F.shiftright("f", PLACE_BITS).alias("item_hash"), "item", F.least(F.lit(span), F.size("words")).alias("need"),
-            F.least(_place(F.col("f")), F.lit(span - gram)).alias("left"),
-            F.slice("words", F.greatest(_place(F.col("f")) - (span - gram), F.lit(0)) + 1, 2 * span - gram).alias("around"),
-        )
-    )
-    return checkpointed(index), gram, width
+    words = checkpointed(items.select(items[item_col].alias("item"), plain_words(items[text_col]).alias("words")).where(
+        F.size("words") > 0).withColumn("need", F.least(F.lit(span), F.size("words"))))
+    lengths = sorted(r["need"] for r in words.select("need").distinct().collect())
+    pieces = words.select("item", "need", F.explode(_cut(F.col("words"), span)).alias("piece")).select("item", "need", "piece.words")
+    found = F.array().cast("array<bigint>")
+    for length in lengths:
+        found = F.when(F.col("need") == length, fingerprints(F.col("words"), length)).otherwise(found)
+    place = _place(F.col("f"))
+    index = pieces.select("item", "need", "words", F.explode(found).alias("f")).select(
+        F.shiftright("f", PLACE_BITS).alias("item_hash"), "item", "need", F.least(place, F.lit(span)).alias("left"),
+        F.slice("words", F.greatest(place - span, F.lit(0)) + 1, 2 * span).alias("around")).distinct()
+    return checkpointed(index), lengths
 
 
 def contamination(
@@ -77,15 +92,15 @@ def contamination(
     ``item_ids`` holds distinct ids as strings in order; an item without id hits words but
     isn't listed. ``row_key`` is the content key of id and text.
     """
-    index, gram, width = benchmark_index(items, span, item_col, item_text_col)
+    index, lengths = benchmark_index(items, span, item_col, item_text_col)
     blocks = max(1, math.ceil(index.count() / BLOCK_ROWS))
-    words = docs.select(
-        docs[id_col].alias("id"), content_key(docs[id_col], docs[text_col]).alias("row_key"),
-        plain_words(docs[text_col]).alias("words"),
-    )
-    # The null in front stands for the document itself, hit or not.
-    marked = words.select("id", "row_key", "words", F.explode(F.concat(
-        F.array(F.lit(None).cast("bigint")), fingerprints(F.col("words"), gram, width))).alias("f"))
+    pieces = docs.select(
+        docs[id_col].alias("id"), content_key(docs[id_col], docs[text_col]).alias("row_key"), plain_words(docs[text_col]).alias("all"),
+    ).select("id", "row_key", F.size("all").alias("size"), F.explode(let(F.col("all"), lambda w: _cut(w, span))).alias("piece")).select("id", "row_key", "size", "piece.*")
+    # The null in front of the first piece stands for the document itself, hit or not.
+    itself = F.when(F.col("at") == 0, F.array(F.lit(None).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
+    marked = pieces.select("id", "row_key", "size", "at", "words", F.explode(F.concat(
+        itself, *[fingerprints(F.col("words"), length) for length in lengths])).alias("f"))
     found = None
     for block in range(blocks):
         part = index.where(F.pmod(F.hash("item", "around"), F.lit(blocks)) == block)
@@ -95,8 +110,8 @@ def contamination(
     near = F.least("left", _place(F.col("f")))
     first = _place(F.col("f")) - near
     pairs = found.select(
-        "id", "row_key", "item", "need", first.alias("first"), near.alias("near"),
-        F.when(F.col("f").isNull(), F.size("words")).alias("n_words"),
+        "id", "row_key", "item", "need", (F.col("at") + first).alias("first"), near.alias("near"),
+        F.when(F.col("f").isNull(), F.col("size")).alias("n_words"),
         F.when(F.col("f").isNotNull(), F.slice("words", first + 1, near + span)).alias("mine"),
         F.slice("around", F.col("left") - near + 1, near + span).alias("theirs"),
     )

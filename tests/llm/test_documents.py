@@ -85,6 +85,8 @@ def test_components_of_paths_and_stars(spark):
 @pytest.mark.parametrize("items", [
     [(1, PASSAGE), (2, "eight nine ten eleven"), (2, "eight nine ten eleven"), (None, "same row"), (3, None), (4, "")],
     [(1, PASSAGE + " " + PASSAGE), (5, "word0x0 " + PASSAGE)],
+    [(1, " ".join(f"word{i % 977}x{i % 31}" for i in range(240, 1300))), (2, "word5x5"), (3, "a b"), (4, "more"), (5, "six seven eight nine ten eleven"),
+     (6, "word255x7 word256x8 word257x9"), (7, "word976x0 word0x1 word1x2 word2x3 word3x4")],
     [],
 ])
 def test_contamination_covers_every_window(spark, docs, texts, items):
