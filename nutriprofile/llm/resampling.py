@@ -1,7 +1,7 @@
 """Drawing documents that resemble a target, by importance of their word sequences.
 
 Every run of up to ``gram`` words is a feature, and the CRC-32 of its bytes names its
-bucket. The distinct words of a batch of texts form an Aho-Corasick automaton, each between
+bucket. The distinct words of a few texts form an Aho-Corasick automaton, each between
 two delimiters and with the CRC and length of its bytes as payload. One scan of a text
 emits the payloads of its words in order, and those of neighbours are composed into the
 payload of the whole run, so no run of words is ever put together as text.
@@ -30,6 +30,8 @@ from nutriprofile.session import new_run_dir
 
 #: What stands between words: ASCII characters other than letters and digits.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Characters of text that share an automaton, which bounds its size beside a single text.
+TOGETHER = 1 << 21
 _SPACE = np.uint64(zlib.crc32(b" "))
 #: CRC-32's polynomial, lowest power in the highest bit.
 _POLYNOMIAL = np.uint64(0xEDB88320)
@@ -86,7 +88,9 @@ def features(text: Column, gram: int, buckets: int) -> Column:
 
     @F.pandas_udf("n_words bigint, buckets array<int>")
     def found(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(word_buckets(texts.tolist(), gram, buckets), columns=["n_words", "buckets"])
+        part = texts.str.len().cumsum() // TOGETHER
+        rows = [row for _, group in texts.groupby(part) for row in word_buckets(group.tolist(), gram, buckets)]
+        return pd.DataFrame(rows, columns=["n_words", "buckets"])
 
     return found(F.concat(F.lit(" "), F.regexp_replace(ascii_lower(text), BETWEEN_WORDS, " "), F.lit(" ")))
 

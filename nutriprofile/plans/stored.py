@@ -21,7 +21,7 @@ from nutriprofile.operators.silhouette import mean_silhouette, with_silhouette
 from nutriprofile.operators.versions import current_versions
 from nutriprofile.plans.saved_model import SAVED_CENTROIDS
 from nutriprofile.schema import FEATURES, PREDICTIONS_SCHEMA
-from nutriprofile.sources.keyed_table import read_with_schema
+from nutriprofile.sources.keyed_table import conformed
 from nutriprofile.sources.tables import read_table
 
 RAW = [f"x{i}" for i in range(len(FEATURES))]
@@ -29,7 +29,7 @@ RAW = [f"x{i}" for i in range(len(FEATURES))]
 
 def read_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stored predictions table cast to its declared schema."""
-    return read_with_schema(read_table(spark, data_dir, "stored_predictions"), PREDICTIONS_SCHEMA)
+    return conformed(read_table(spark, data_dir, "stored_predictions"), PREDICTIONS_SCHEMA)
 
 
 def decode_feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
