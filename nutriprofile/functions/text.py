@@ -30,3 +30,9 @@ def distinct_items(c: str | Column, sep: str = ",") -> Column:
     """Distinct non-empty normalised items of a separated list (empty array for null)."""
     items = F.transform(F.split(F.coalesce(as_column(c), F.lit("")), sep), lambda s: normalised_item(s))
     return F.array_distinct(F.filter(items, lambda s: s.isNotNull()))
+
+
+def distinct_words(c: str | Column) -> Column:
+    """Distinct lower-cased parts between white space (empty array for null)."""
+    words = F.split(F.lower(F.coalesce(as_column(c), F.lit(""))), r"(?U)\s+")
+    return F.array_distinct(F.filter(words, lambda w: w != ""))
