@@ -55,7 +55,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licences does each document name or quote, and where are they named?"""
     found = licenses.scan_licenses(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
-    named = F.filter("matches", lambda m: m["is_key"])
+    named = F.filter("matches", lambda m: m["is_base"])
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")

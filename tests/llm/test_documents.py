@@ -1,6 +1,7 @@
 """Operators over documents, against plain Python over the same small rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -185,18 +186,42 @@ def test_parts_of_a_frequent_anchor_meet(spark, monkeypatch):
 
 
 def test_licences_by_phrase_and_by_notice(docs, spark):
-    mit = next(t for t in licenses.templates() if t.label == "mit" and not t.is_key)
+    mit = next(t for t in licenses.templates() if t.label == "mit" and t.key_length < len(t.words))
     rows = [(1, "The MIT License; mit-license, (cc BY) GNU general public license"), (2, " ".join(mit.words).replace("charge", "charge,").replace("person", "one")),
             (3, "mit"), (4, None), (5, "license " * 5000 + "apache license")]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert [(m["start"], m["label"]) for m in found[1]["matches"]] == [(1, "mit"), (3, "mit"), (5, "cc-by"), (7, "gpl")]
-    assert [(m["label"], m["is_key"]) for m in found[2]["matches"]] == [("mit", False)]
+    assert [(m["label"], m["is_base"]) for m in found[2]["matches"]] == [("mit", False)]
     assert 0.7 <= found[2]["matches"][0]["score"] < 1
     assert not found[3]["matches"] and not found[4]["matches"] and found[4]["n_words"] == 0
     assert [m["start"] for m in found[5]["matches"]] == [5000]
     assert licenses.scan_licenses(docs).count() == docs.count()
 
 
+def test_base_phrases_are_found_wherever_their_words_follow_each_other(spark, docs, texts):
+    draw = random.Random(8)
+    pool = "gnu general public license apache cc by mit the of software mozilla lesser".split()
+    rows = [(i, draw.choice([" ", "-", ", "]).join(draw.choices(pool, k=draw.randint(0, 400)))) for i in range(300)]
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, text in rows:
+        words = plain_words(text)
+        expected = sorted((at, label) for phrase, label in licenses.KEY_PHRASES.items() for at in range(len(words))
+                          if words[at : at + len(phrase.split())] == phrase.split())
+        assert [(m["start"], m["label"]) for m in found[i]["matches"] if m["is_base"]] == expected
+
+
+@pytest.mark.parametrize(("text", "label"), [
+    ("Licensed under the GNU Lesser General Public License, version 3.", "lgpl"),
+    ("See the GNU Affero General Public License for details", "agpl"),
+    ("under the Mozilla Public License 2.0", "mpl"),
+    ("THE ABOVE COPYRIGHT NOTICE AND THIS PERMISSION NOTICE SHALL BE INCLUDED IN ALL COPIES OR PARTS OF THE SOFTWARE", "mit"),
+    ("shall be included in all copies", None), ("public license of the gnu", None),
+])
+def test_named_and_quoted_licences(spark, text, label):
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert {m["label"] for m in found["matches"]} == ({label} if label else set())
+
+
 def test_secrets_of_known_forms_and_random_strings(spark):
     # All made up for this test.
     random = [hashlib.sha256(str(i).encode()).hexdigest()[:30].upper().replace("A", "q").replace("7", "Z") for i in range(400)]
