@@ -39,23 +39,25 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
 
 def read_delimited(
     spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | str | None = None,
-    multi_line: bool = False, infer: bool = True,
+    multi_line: bool = False, infer: bool = True, exact: bool | None = None,
 ) -> DataFrame:
     """Read delimited text with a header. Without ``schema``, types are inferred, or all text unless ``infer``.
 
-    ``multi_line`` reads what ``write_delimited`` wrote without any change,
-    line breaks inside quotes included. A file is then read by one task, so
-    large tables should come in several files.
+    ``exact`` reads what ``write_delimited`` wrote without any change; it comes
+    with ``multi_line``, which allows line breaks inside quotes. A file is then
+    read by one task, so without such fields leave ``multi_line`` out and large
+    files are split.
     """
+    exact = multi_line if exact is None else exact
     reader = spark.read.option("header", True).option("sep", sep)
-    if multi_line:
-        reader = reader.options(multiLine=True, emptyValue=EMPTY, **EXACT_TEXT)
+    if exact:
+        reader = reader.options(multiLine=multi_line, emptyValue=EMPTY, **EXACT_TEXT)
     if schema is None:
         reader = reader.option("inferSchema", infer)
     else:
         reader = reader.schema(schema)
     df = reader.csv(path)
-    if multi_line:
+    if exact:
         texts = [f.name for f in df.schema if f.dataType == T.StringType()]
         df = df.withColumns({c: F.when(df[f"`{c}`"] == EMPTY, "").otherwise(df[f"`{c}`"]) for c in texts})
     return df

@@ -42,3 +42,7 @@ def test_text_comes_back_unchanged(spark, tmp_path):
     write_delimited(df, str(tmp_path / "t"), sep=";")
     got = read_delimited(spark, str(tmp_path / "t"), ";", schema, multi_line=True)
     assert sorted(map(tuple, got.collect())) == [(i, n, n) for i, n in enumerate(names)]
+    one_line = [(i, n, n) for i, n in enumerate(names) if n != "two\nlines"]
+    write_delimited(spark.createDataFrame(one_line, schema), str(tmp_path / "u"), sep=";")
+    got = read_delimited(spark, str(tmp_path / "u"), ";", schema, exact=True)
+    assert sorted(map(tuple, got.collect())) == one_line
