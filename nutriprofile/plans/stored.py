@@ -7,7 +7,7 @@ Stored features are vector text; they are decoded with built-in expressions
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutriprofile.functions.nutrients import any_infinite
@@ -16,6 +16,7 @@ from nutriprofile.functions.text import distinct_items, first_item
 from nutriprofile.functions.vector_text import parse_vector_text, vector_text
 from nutriprofile.operators import centroids as C
 from nutriprofile.operators import preparation as P
+from nutriprofile.operators.item_sets import frequent_sets
 from nutriprofile.operators.scaling import fit_deviations, scaled
 from nutriprofile.operators.silhouette import mean_silhouette, with_silhouette
 from nutriprofile.operators.versions import current_versions
@@ -171,3 +172,18 @@ def nutriscore_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = joined.groupBy("nutriscore_grade", "prediction").agg(F.count(F.lit(1)).alias("products"))
     w = Window.partitionBy("nutriscore_grade")
     return counts.withColumn("share", F.col("products") / F.sum("products").over(w))
+
+
+def _named_items(name: str, column: str) -> Column:
+    return F.transform(distinct_items(column), lambda item: F.concat(F.lit(name), item))
+
+
+def typical_profile_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which combinations of categories and countries are typical of each stored profile?
+
+    Listed are those of at least ten products and a twentieth of the profile's products.
+    """
+    joined = _current_with_stored(spark, data_dir, ["categories", "countries"]).where("prediction is not null")
+    traits = F.concat(_named_items("category=", "categories"), _named_items("country=", "countries"))
+    found = frequent_sets(joined.select("prediction", traits.alias("traits")), "prediction", "traits", least_rows=10, least_share=0.05)
+    return found.withColumnRenamed("rows", "products")
