@@ -1,12 +1,15 @@
 """How far the nutrient values of each delivered file are from those delivered before.
 
-A file is read once. What stays of it is a quantile sketch for each feature, a few ten
-kilobytes however long the file is. Sketches of earlier files are merged to compare with the next.
+A file is read once. What stays of it is a summary for each feature: a thousand quantiles,
+however long the file is. Summaries of earlier files are merged to compare with the next. Files
+are merged in blocks, so that no task holds the summaries of all deliveries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutriprofile.operators.joins import join_small
@@ -16,19 +19,25 @@ from nutriprofile.session import checkpointed, new_run_dir
 from nutriprofile.sources import export_feed as X
 from nutriprofile.sources.tables import read_table
 
-SUMMARY_SCHEMA = "file_id bigint, feature string, records bigint, sketch binary"
-#: Size of the sketches; their ranks are off by about a thousandth.
-SKETCH_SIZE = 4096
-#: Quantiles by which two sides are compared.
+SUMMARY_SCHEMA = "file_id bigint, feature string, records bigint, quantiles array<double>"
+#: Quantiles kept of a file, each standing for an equal part of its values.
 STEPS = 1000
+#: Ranks of the quantiles kept of many files together.
+MERGED_RANKS = (np.arange(4000) + 0.5) / 4000
+#: Successive files that are compared in one task.
+BLOCK_FILES = 30
+
+_DRIFT_SCHEMA = "file_id bigint, feature string, records bigint, median double, earlier_median double, drift double"
 
 
 def summarise(records: DataFrame) -> DataFrame:
-    """A sketch of the finite values of each feature in each file of ``records``."""
+    """Quantiles of the finite values of each feature in each file of ``records``."""
     parts = ", ".join(f"'{c}', {c}" for c in FEATURES)
     values = records.selectExpr("file_id", f"stack({len(FEATURES)}, {parts}) AS (feature, value)")
     finite = values.where(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf")))
-    return finite.groupBy("file_id", "feature").agg(F.count("*").alias("records"), F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+    ranks = [(i + 0.5) / STEPS for i in range(STEPS)]
+    return finite.groupBy("file_id", "feature").agg(
+        F.count("*").alias("records"), F.percentile_approx("value", ranks, 10 * STEPS).alias("quantiles"))
 
 
 def summarise_new_files(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -47,31 +56,79 @@ def summarise_new_files(spark: SparkSession, data_dir: str, path: str) -> DataFr
     return read_if_written(spark, path, SUMMARY_SCHEMA).where("feature is not null")
 
 
+class _Values:
+    """Weighted values in order, to which further quantiles are added."""
+
+    def __init__(self) -> None:
+        self.values, self.weights = np.empty(0), np.empty(0)
+
+    def add(self, quantiles: np.ndarray, weights: np.ndarray | float) -> None:
+        values = np.concatenate([self.values, quantiles])
+        weights = np.concatenate([self.weights, np.broadcast_to(weights, len(quantiles))])
+        order = np.argsort(values, kind="stable")
+        self.values, self.weights = values[order], weights[order]
+
+    def quantiles(self, ranks: np.ndarray) -> np.ndarray:
+        upto = np.cumsum(self.weights)
+        return self.values[np.minimum(np.searchsorted(upto, ranks * upto[-1]), len(upto) - 1)]
+
+    def drift(self, quantiles: np.ndarray) -> float:
+        """The greatest difference of the two shares up to any value.
+
+        Between two quantiles of the file its own share stays the same, so the difference is
+        greatest at a quantile or just below one.
+        """
+        upto = np.concatenate([[0.0], np.cumsum(self.weights)])
+        return float(max(
+            np.abs(upto[np.searchsorted(self.values, quantiles, side)] / upto[-1] - np.searchsorted(quantiles, quantiles, side) / len(quantiles)).max()
+            for side in ("left", "right")))
+
+
+def _merged_block(files: pd.DataFrame) -> pd.DataFrame:
+    """One summary of a block's files."""
+    values = _Values()
+    values.add(np.concatenate(list(files["quantiles"])), np.repeat(files["records"].to_numpy(), STEPS) / STEPS)
+    row = (files["feature"].iloc[0], files["block"].iloc[0], files["records"].sum(), values.quantiles(MERGED_RANKS))
+    return pd.DataFrame([row], columns=["feature", "block", "records", "quantiles"])
+
+
+def _before_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
+    """For each block of a feature but the first, one summary of all blocks before it."""
+    values, records, rows = _Values(), 0, []
+    for b in blocks.sort_values("block").itertuples():
+        if records:
+            rows.append((b.feature, b.block, records, values.quantiles(MERGED_RANKS)))
+        values.add(b.quantiles, b.records / len(b.quantiles))
+        records += b.records
+    return pd.DataFrame(rows, columns=["feature", "block", "records", "quantiles"])
+
+
+def _compared(files: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+    """Compare each file of a block with the files before the block and those before it in the block."""
+    earlier, rows = _Values(), []
+    for b in before.itertuples():
+        earlier.add(b.quantiles, b.records / len(b.quantiles))
+    half = np.array([0.5])
+    for f in files.sort_values("number").itertuples():
+        known = (earlier.quantiles(half)[0], earlier.drift(f.quantiles)) if len(earlier.values) else (None, None)
+        rows.append((f.file_id, f.feature, f.records, f.quantiles[STEPS // 2], *known))
+        earlier.add(f.quantiles, f.records / STEPS)
+    return pd.DataFrame(rows, columns=["file_id", "feature", "records", "median", "earlier_median", "drift"])
+
+
 def drift_between(summaries: DataFrame, files: DataFrame) -> DataFrame:
-    """Compare each file's sketches with the merged ones of all files delivered before it.
+    """Compare each file's summaries with the merged ones of all files delivered before it.
 
-    ``drift`` is the greatest difference between the two shares of values up to any x. Each side is
-    taken as STEPS quantiles, so a share is the part of them up to x.
+    ``drift`` is the greatest difference between the two shares of values up to any x.
     """
-    before = Window.partitionBy("feature").orderBy("delivered_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    merged = summaries.join(files.select("file_id", "delivered_at"), "file_id").select(
-        "file_id", "feature", "records", "sketch", F.sum("records").over(before).alias("earlier_records"),
-        F.kll_merge_agg_double("sketch").over(before).alias("merged"))
-    # The first file's merged sketch is empty, and empty sketches can't be asked.
-    merged = merged.withColumn("earlier", F.when(F.col("earlier_records") > 0, F.col("merged")))
-    ranks = F.lit([i / STEPS for i in range(1, STEPS + 1)])
-    file = ["file_id", "feature", "records", "median", "earlier_median"]
-    steps = merged.select(
-        "file_id", "feature", "records", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median"),
-        F.kll_sketch_get_quantile_double("earlier", F.lit(0.5)).alias("earlier_median"),
-        F.explode_outer(F.concat(_steps("sketch", ranks, 1), _steps("earlier", ranks, -1))).alias("s"))
-    at = steps.groupBy(*file, F.col("s.value").alias("value")).agg(F.sum("s.step").alias("step"))
-    lead = F.sum("step").over(Window.partitionBy("file_id", "feature").orderBy("value"))
-    return at.withColumn("lead", F.abs(lead)).groupBy(*file).agg((F.max("lead") / STEPS).alias("drift"))
-
-
-def _steps(sketch: str, ranks: Column, step: int) -> Column:
-    return F.transform(F.kll_sketch_get_quantile_double(sketch, ranks), lambda v: F.struct(v.alias("value"), F.lit(step).alias("step")))
+    order = Window.partitionBy("feature").orderBy("delivered_at", "file_id")
+    places = summaries.select("file_id", "feature").join(files.select("file_id", "delivered_at"), "file_id").select(
+        "file_id", "feature", F.row_number().over(order).alias("number"))
+    numbered = summaries.join(places, ["file_id", "feature"]).withColumn("block", F.floor(F.col("number") / BLOCK_FILES))
+    merged = "feature string, block bigint, records bigint, quantiles array<double>"
+    blocks = numbered.groupBy("feature", "block").applyInPandas(_merged_block, merged)
+    before = blocks.groupBy("feature").applyInPandas(_before_blocks, merged)
+    return numbered.groupBy("feature", "block").cogroup(before.groupBy("feature", "block")).applyInPandas(_compared, _DRIFT_SCHEMA)
 
 
 def nutrient_drift_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import math
 import os
+import time
 
 import numpy as np
+import pandas as pd
 
 from nutriprofile.plans import drift
 from nutriprofile.schema import FEATURES
@@ -55,3 +57,17 @@ def test_deliveries_are_summarised_once(spark, tmp_path):
     check(drift.drift_between(summaries, files).collect(), records, order)
     known = summaries.count()
     assert drift.summarise_new_files(spark, f"{tmp_path}/second", f"{tmp_path}/summaries").count() == known
+
+
+def test_many_deliveries_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(drift, "BLOCK_FILES", 7)
+    random = np.random.default_rng(3)
+    # Values made up for the test; one delivery in ten has other units.
+    records = pd.concat([
+        pd.DataFrame(random.gamma(2, 4.2 if i % 10 == 3 else 1, (random.integers(1, 400), len(FEATURES))).round(1), columns=list(FEATURES)).assign(file_id=i)
+        for i in range(60)])
+    files = spark.range(60).selectExpr("id AS file_id", "timestamp_seconds(id DIV 2) AS delivered_at")
+    began = time.monotonic()
+    rows = drift.drift_between(drift.summarise(spark.createDataFrame(records)), files).collect()
+    assert time.monotonic() - began < 60
+    check(rows, records, range(60))
