@@ -9,6 +9,7 @@ computed with exact squared distances against the returned centroids
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -29,6 +30,8 @@ DEFAULT_MAX_ITER = 20
 DEFAULT_TOL = 1e-4
 #: Partitions that a small input is dealt out to for a fit.
 FIT_PARTITIONS = 16
+#: Rows that a task may hold in a fit; larger inputs are dealt out to more partitions.
+PARTITION_ROWS = 1_000_000
 
 
 def fit_kmeans(
@@ -89,18 +92,23 @@ def fit_with_rounds(
 
 
 def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Round-robin the rows over ``partitions`` when the input has fewer.
+    """Round-robin the rows over ``partitions``, or a multiple for large inputs, unless there are as many.
 
     Iterative fits read their input many times; a small table stored as one
-    file would otherwise run every iteration in one task. Inputs that already
-    have enough partitions are left as they are, so large tables are not
-    shuffled for this. Round-robin placement is deterministic for a given
-    input layout, and the number doesn't come from the session, so the
-    centroids don't depend on its cores.
+    file would otherwise run every iteration in one task, and a few large files would
+    make large tasks. Inputs that already have enough partitions are left as they
+    are. Round-robin placement is deterministic for a given input layout, and the number
+    comes from the rows and not from the session, so the centroids don't depend on its cores.
     """
+    partitions *= parts_factor(df, partitions)
     return df.repartition(partitions) if df.rdd.getNumPartitions() < partitions else df
 
 
+def parts_factor(df: DataFrame, partitions: int) -> int:
+    """How many times ``partitions`` it takes to hold at most PARTITION_ROWS rows in each."""
+    return max(1, math.ceil(df.count() / (partitions * PARTITION_ROWS)))
+
+
 @dataclass
 class RefineResult:
     centroids: list[list[float]]
