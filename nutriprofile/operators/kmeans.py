@@ -70,8 +70,8 @@ def fit_kmeans_vectors(
 ) -> list[list[float]]:
     """Fit k-means on an ML vector column; return the centroids.
 
-    MLlib caches its own copy of an uncached input for the iterations; pass
-    a persisted frame to share one cached copy between several fits.
+    MLlib keeps its own copy of the vectors for the iterations. A persisted frame saves
+    several fits from computing them again.
     """
     return fit_with_rounds(vectors, column, k, seed, max_iter, tol)[0]
 
@@ -87,7 +87,9 @@ def fit_with_rounds(
     """The centroids and the rounds run; with ``max_iter`` 0, the centroids that a fit starts from."""
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=column, predictionCol="_p").fit(vectors)
+    # The selection isn't persisted itself, so MLlib keeps vectors and doesn't decode cached rows in each round.
+    own = vectors.select(F.col(column).alias("_x"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_x", predictionCol="_p").fit(own)
     return [[float(v) for v in c] for c in model.clusterCenters()], model.summary.numIter
 
 

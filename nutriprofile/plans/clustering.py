@@ -41,6 +41,12 @@ SCALED = [f"z{i}" for i in range(len(FEATURES))]
 
 # Independent fits submitted at once; Spark interleaves their jobs.
 CONCURRENT_FITS = 3
+# Each fit keeps its own copy of the rows in memory, so large tables are fitted one at a time.
+CONCURRENT_ROWS = 30_000_000
+
+
+def _fits_at_once(rows: DataFrame) -> int:
+    return max(1, min(CONCURRENT_FITS, CONCURRENT_ROWS // max(1, rows.count())))
 
 
 def used_products(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -231,7 +237,7 @@ def choose_cluster_count(
         return (k, len(cents), float(cost or 0.0), sil if len(stats) >= 2 else None)
 
     try:
-        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        with ThreadPoolExecutor(max_workers=_fits_at_once(scaled_rows)) as pool:
             out = list(pool.map(one, ks))
     finally:
         scaled_rows.unpersist()
@@ -324,7 +330,7 @@ def cluster_stability(
         return (seed, parts, len(cents), cost, shift, agreement)
 
     try:
-        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        with ThreadPoolExecutor(max_workers=_fits_at_once(base_rows)) as pool:
             out = list(pool.map(one, variants))
     finally:
         base_rows.unpersist()
@@ -357,7 +363,7 @@ def kmeans_initialisation_report(
         return [(parts, i, a, b, rounds) for i, (a, b) in enumerate(zip(first, last, strict=True))]
 
     try:
-        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        with ThreadPoolExecutor(max_workers=_fits_at_once(vectors)) as pool:
             out = [row for rows in pool.map(one, layouts) for row in rows]
     finally:
         vectors.unpersist()

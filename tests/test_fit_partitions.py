@@ -1,6 +1,7 @@
 """Fits deal their rows out to partitions of bounded size."""
 
 from nutriprofile.operators import kmeans
+from nutriprofile.plans import clustering
 
 
 def test_partitions_follow_the_rows(spark, monkeypatch):
@@ -9,3 +10,8 @@ def test_partitions_follow_the_rows(spark, monkeypatch):
     parts = kmeans.spread(rows).rdd.glom().map(len).collect()
     assert sum(parts) == 2000 and max(parts) <= 55
     assert kmeans.spread(rows.limit(100)).rdd.getNumPartitions() == kmeans.FIT_PARTITIONS
+
+
+def test_large_tables_are_fitted_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "CONCURRENT_ROWS", 100)
+    assert [clustering._fits_at_once(spark.range(n)) for n in (0, 10, 40, 500)] == [3, 3, 2, 1]
