@@ -27,6 +27,7 @@ from nutriprofile.operators.kmeans import (
     fit_kmeans,
     fit_kmeans_vectors,
     fit_with_rounds,
+    parts_factor,
     refine_centroids,
     vector_frame,
 )
@@ -299,18 +300,19 @@ def cluster_stability(
     and agreement = share of rows that stay together under the best one-to-one
     matching of labels. Label agreement comes from one grouped count of
     (base label, variant label) pairs per variant; only k x k counts reach the
-    driver.
+    driver. Tables too large for the smallest layout multiply all layouts by the same number.
     """
     used = used_products(spark, data_dir)
     scaled_rows, _ = scaled_frame(used)
     base_rows = vector_frame(scaled_rows, SCALED, keep=SCALED).persist(StorageLevel.MEMORY_AND_DISK)
     base = fit_kmeans_vectors(base_rows, k=k, seed=seeds[0])
     base_pred, _ = C.nearest(SCALED, base)
+    factor = parts_factor(base_rows, min((p for p in layouts if p is not None), default=1))
     variants = [(s, None) for s in seeds] + [(seeds[0], p) for p in layouts if p is not None]
 
     def one(variant: tuple) -> tuple:
         seed, parts = variant
-        data = base_rows if parts is None else base_rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        data = base_rows if parts is None else base_rows.repartition(parts * factor).persist(StorageLevel.MEMORY_AND_DISK)
         cents = fit_kmeans_vectors(data, k=k, seed=seed)
         pred, dist = C.nearest(SCALED, cents)
         counts = (
@@ -327,7 +329,7 @@ def cluster_stability(
         matched = list(enumerate(_match_labels(pairs, max(len(base), len(cents)))))
         shift = max(math.dist(base[a], cents[b]) for a, b in matched if a < len(base) and b < len(cents))
         agreement = sum(pairs.get(m, 0) for m in matched) / total if total else 1.0
-        return (seed, parts, len(cents), cost, shift, agreement)
+        return (seed, parts and parts * factor, len(cents), cost, shift, agreement)
 
     try:
         with ThreadPoolExecutor(max_workers=_fits_at_once(base_rows)) as pool:
@@ -350,17 +352,19 @@ def kmeans_initialisation_report(
     """Where fits of the same rows start and end when the rows are divided into other parts.
 
     The seed draws the first centroids part by part, so another division starts
-    from other rows and may end in other clusters.
+    from other rows and may end in other clusters. Tables too large for the smallest number of
+    parts multiply all numbers by the same one.
     """
     scaled_rows, _ = scaled_frame(used_products(spark, data_dir))
     vectors = vector_frame(scaled_rows, SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+    factor = parts_factor(vectors, min(layouts))
 
     def one(parts: int) -> list[tuple]:
-        data = vectors.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        data = vectors.repartition(parts * factor).persist(StorageLevel.MEMORY_AND_DISK)
         first, _ = fit_with_rounds(data, k=k, seed=seed, max_iter=0)
         last, rounds = fit_with_rounds(data, k=k, seed=seed)
         data.unpersist()
-        return [(parts, i, a, b, rounds) for i, (a, b) in enumerate(zip(first, last, strict=True))]
+        return [(parts * factor, i, a, b, rounds) for i, (a, b) in enumerate(zip(first, last, strict=True))]
 
     try:
         with ThreadPoolExecutor(max_workers=_fits_at_once(vectors)) as pool:
