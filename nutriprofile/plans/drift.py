@@ -35,7 +35,7 @@ def summarise(records: DataFrame) -> DataFrame:
     parts = ", ".join(f"'{c}', {c}" for c in FEATURES)
     values = records.selectExpr("file_id", f"stack({len(FEATURES)}, {parts}) AS (feature, value)")
     finite = values.where(F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf")))
-    ranks = [(i + 0.5) / STEPS for i in range(STEPS)]
+    ranks = [i / STEPS for i in range(1, STEPS + 1)]
     return finite.groupBy("file_id", "feature").agg(
         F.count("*").alias("records"), F.percentile_approx("value", ranks, 10 * STEPS).alias("quantiles"))
 
@@ -70,7 +70,8 @@ class _Values:
 
     def quantiles(self, ranks: np.ndarray) -> np.ndarray:
         upto = np.cumsum(self.weights)
-        return self.values[np.minimum(np.searchsorted(upto, ranks * upto[-1]), len(upto) - 1)]
+        # A little less than the rank, so that rounded sums don't lead to the next value.
+        return self.values[np.searchsorted(upto, ranks * upto[-1] * (1 - 1e-9))]
 
     def drift(self, quantiles: np.ndarray) -> float:
         """The greatest difference of the two shares up to any value.
@@ -111,7 +112,7 @@ def _compared(files: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
     half = np.array([0.5])
     for f in files.sort_values("number").itertuples():
         known = (earlier.quantiles(half)[0], earlier.drift(f.quantiles)) if len(earlier.values) else (None, None)
-        rows.append((f.file_id, f.feature, f.records, f.quantiles[STEPS // 2], *known))
+        rows.append((f.file_id, f.feature, f.records, f.quantiles[STEPS // 2 - 1], *known))
         earlier.add(f.quantiles, f.records / STEPS)
     return pd.DataFrame(rows, columns=["file_id", "feature", "records", "median", "earlier_median", "drift"])
 
