Shuffle less when looking for products with nearly the same name

Symptom: likely_duplicate_products shuffled 693 MB and read 1,431 MB back for 0.06 GB of products.
Evidence: The current versions carried all 15 columns through the shuffle and were worked out four times from it; names were dealt out by brand and words three times; and the join compared words of all pairs before it looked at positions and sizes.
Fix: Current versions carry only columns up to the last one needed, items are dealt out by brand and words once, words of one name alone are left out of the comparison, and words are only compared where enough of them can still be shared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2184 -> 1182 s, shuffle 5.78 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.35 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 369 -> 236 MB; at 6 GB of input CPU 12723 -> 7395 s, shuffle 29.32 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.07 GB, longest task 144 -> 168 s, peak JVM execution memory of a task 570 -> 487 MB.

@@ -2,12 +2,13 @@
 
 Two sets whose similarity reaches the threshold share one of their rarest words: of n
 words, the n - ceil(threshold * n) + 1 rarest are enough to look at. Only sets that meet on
-such a word are compared, each pair once. Equal sets enter the join as one.
+such a word are compared, each pair once. Words that no other set has count for the size of a
+set, but needn't be compared. Equal sets enter the join as one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,27 +16,43 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     """Pairs (id, other_id, similarity) of items (id, group, words) of one group, ``id`` being the smaller.
 
     Similarity is the number of shared words over the number of words that either has.
-    ``words`` holds distinct words; items without any have no pairs. Ids are unique.
+    ``words`` holds distinct words; items without any, or without a group, have no pairs. Ids are unique.
     """
-    items = items.where(F.size("words") > 0).withColumn("words", F.array_sort("words"))
-    sets = items.groupBy("group", "words").agg(F.min("id").alias("set"))
-    members = sets.select("group", "words", "set").join(items, ["group", "words"]).select("set", "id")
-    words = sets.select("group", "set", F.explode("words").alias("word"))
-    frequency = words.groupBy("group", "word").agg(F.count("*").alias("n"))
-    ordered = words.join(frequency, ["group", "word"]).groupBy("group", "set").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("w")).select(
-        "group", "set", F.col("w.word").alias("words"))
-    rare = F.slice("words", F.lit(1), F.size("words") - F.ceil(F.size("words") * threshold).cast("int") + 1)
-    met = ordered.withColumn("rare", rare).select("group", "set", "words", "rare", F.explode("rare").alias("word"))
+    equal = Window.partitionBy("group", "words")
+    items = items.where((F.size("words") > 0) & F.col("group").isNotNull()).withColumn("words", F.array_sort("words")).withColumns(
+        {"set": F.min("id").over(equal), "members": F.count("*").over(equal)})
+    pairs = _similar_sets(items.where("id = set").select("group", "set", "words"), threshold).alias("p")
+    # The only member of a set is the id that the set is named by.
+    members = items.where("members > 1").select("set", "id")
+    a, b = members.alias("a"), members.alias("b")
+    first, second = F.coalesce("a.id", "p.set"), F.coalesce("b.id", "p.other_set")
+    across = pairs.join(a, F.col("p.set") == F.col("a.set"), "left").join(b, F.col("p.other_set") == F.col("b.set"), "left").select(
+        F.least(first, second).alias("id"), F.greatest(first, second).alias("other_id"), "similarity")
+    within = a.join(b, (F.col("a.set") == F.col("b.set")) & (F.col("a.id") < F.col("b.id"))).select(
+        F.col("a.id").alias("id"), F.col("b.id").alias("other_id"), F.lit(1.0).alias("similarity"))
+    return across.unionByName(within)
+
+
+def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (set, other_set, similarity) of different sets (group, set, words) of one group."""
+    # No set is empty. A plain explode would add a filter for that below the shuffle of the items, which then couldn't be shared.
+    words = sets.select("group", "set", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
+    frequency = words.groupBy("group", "word").agg(F.count("*").alias("n")).where("n > 1")
+    common = words.join(frequency, ["group", "word"]).groupBy("group", "set", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "word"))).alias("w")).select("group", "set", "size", F.col("w.word").alias("words"))
+    # Words of this set alone are its rarest ones.
+    rare = F.size("words") - F.ceil(F.col("size") * threshold).cast("int") + 1
+    met = common.select("group", "set", "size", "words", F.posexplode(F.slice("words", F.lit(1), F.greatest(rare, F.lit(0)))).alias("at", "word"))
     a, b = met.alias("a"), met.alias("b")
-    shared = F.size(F.array_intersect("a.words", "b.words"))
-    sizes = F.size("a.words"), F.size("b.words")
-    pairs = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.word") == F.col("b.word")) & (F.col("a.set") < F.col("b.set"))
-                   & (F.least(*sizes) >= F.greatest(*sizes) * threshold)
-                   # Sets may meet on several words; the first of them counts.
-                   & (F.array_intersect("a.rare", "b.rare")[0] == F.col("a.word"))).select(
-        F.col("a.set").alias("set"), F.col("b.set").alias("other_set"), (shared / (sizes[0] + sizes[1] - shared)).alias("similarity")).where(F.col("similarity") >= threshold)
-    others = members.select(F.col("set").alias("other_set"), F.col("id").alias("other_id"))
-    across = pairs.join(members, "set").join(others, "other_set")
-    equal = members.join(others, (F.col("set") == F.col("other_set")) & (F.col("id") < F.col("other_id"))).withColumn("similarity", F.lit(1.0))
-    return across.select("id", "other_id", "similarity").unionByName(equal.select("id", "other_id", "similarity")).select(
-        F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"), "similarity")
+
+    def similarity(shared: Column) -> Column:
+        return shared / (F.col("a.size") + F.col("b.size") - shared)
+
+    shared = F.array_intersect("a.words", "b.words")
+    most = F.least(F.size("a.words") - F.col("a.at"), F.size("b.words") - F.col("b.at"))
+    # Conditions are checked in this order, so words are only compared where positions leave enough of them.
+    return a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.word") == F.col("b.word")) & (F.col("a.set") < F.col("b.set"))
+                  & (similarity(most) >= threshold)
+                  # Sets may meet on several words; the first of them counts.
+                  & (shared[0] == F.col("a.word")) & (similarity(F.size(shared)) >= threshold)).select(
+        F.col("a.set").alias("set"), F.col("b.set").alias("other_set"), similarity(F.size(shared)).alias("similarity"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -34,6 +35,24 @@ def test_every_close_pair_is_found_once(spark, threshold):
     assert Counter((r["id"], r["other_id"], round(r["similarity"], 9)) for r in found.collect()) == pairs_by_hand(items, threshold)
 
 
+def test_items_without_group_or_words_have_no_pairs(spark):
+    items = [(4, "x", ["a", "b"]), (2, "x", ["b", "a"]), (9, "x", ["a", "b"]), (1, None, ["a", "b"]), (3, None, ["a", "b"]), (5, "x", []), (6, "x", []), (7, "x", None), (8, "y", ["a", "b"])]
+    found = similar_pairs(spark.createDataFrame(items, "id bigint, group string, words array<string>"), 0.75)
+    assert sorted(map(tuple, found.collect())) == [(2, 4, 1.0), (2, 9, 1.0), (4, 9, 1.0)]
+
+
+def test_products_are_shuffled_once_with_needed_columns(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reused shuffles are in the plan from the start
+    try:
+        plan = likely_duplicate_products(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(re.findall(r"- Exchange hashpartitioning\(id#", plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(group#\w+, words#", plan)) == 1
+    assert "product_name" in plan and "categories" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_likely_duplicate_products(spark, folder):
     folder = os.path.join(data_root(), folder)
