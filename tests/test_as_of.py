@@ -5,13 +5,16 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from nutriprofile.operators.as_of import with_version_in_force
 from nutriprofile.plans.submissions import conform, submission_changes
 from nutriprofile.schema import FEATURES
 from tests.conftest import data_root
 
 
-def test_each_event_meets_the_last_version_before_it(spark):
+@pytest.mark.parametrize("crowd", [0, 200, 10_000])
+def test_each_event_meets_the_last_version_before_it(spark, crowd):
     draw = random.Random(2)
 
     def moment():
@@ -21,7 +24,7 @@ def test_each_event_meets_the_last_version_before_it(spark):
     events = [(n, draw.choice([1, 1, 2, 4, None]), moment() if n % 50 else None) for n in range(400)]
     found = with_version_in_force(
         spark.createDataFrame(events, "event int, id int, at timestamp"),
-        spark.createDataFrame(versions, "id int, x int, since timestamp, y string"), "id", "at", "since")
+        spark.createDataFrame(versions, "id int, x int, since timestamp, y string"), "id", "at", "since", crowd=crowd)
     assert found.columns == ["event", "id", "at", "version"]
 
     def order(v):
@@ -34,6 +37,23 @@ def test_each_event_meets_the_last_version_before_it(spark):
     assert found.count() == len(events)
 
 
+def test_no_versions_or_events(spark):
+    events, versions = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "id int, at timestamp"), spark.createDataFrame([], "id int, x int, since timestamp")
+    assert [r["version"] for r in with_version_in_force(events, versions, "id", "at", "since").collect()] == [None]
+    assert with_version_in_force(events.limit(0), versions, "id", "at", "since").collect() == []
+
+
+def test_versions_are_shuffled_twice_with_needed_columns(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows reused shuffles before a run
+    try:
+        plan = submission_changes(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("- Exchange ") == 2
+    assert "fat_100g" in plan and "salt_100g" not in plan
+
+
 def test_submission_changes(spark):
     folder = os.path.join(data_root(), "odd")
     products = defaultdict(list)
