Read each table once when looking for typical traits of profiles

Symptom: typical_profile_traits read 4,026,142 rows, though its tables have 2.27 million, and shuffled 216 MB for 0.07 GB.
Evidence: The pattern search kept its own copy of every profile's products and read it twice, then filtered all products once more to grow the patterns. Counting who holds a set went over all products twice and shuffled every single trait. Current versions carried columns that the traits don't need.
Fix: Each profile's products are kept once for all passes, and the few sets found are worked out once, so that products meet them without a shuffle. Items are ranked by the counts already found. Current versions leave out columns that can't decide on those needed, which also holds for brand_cluster_mix, category_cluster_mix and nutriscore_cluster_mix.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 702 s, shuffle 1.98 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 17.66 -> 11.57 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2176 -> 1805 s, shuffle 11.82 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 106.06 -> 69.41 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 752 -> 600 s, shuffle 1.96 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 17.66 -> 11.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,24 +19,30 @@ def frequent_sets(rows: DataFrame, group: str, items: str, least_rows: int, leas
     rows = rows.select(F.col(group).alias("group"), F.col(items).alias("items")).persist()
     sizes = {r["group"]: r["count"] for r in rows.groupBy("group").count().orderBy("group").collect()}
     found = rows.sparkSession.createDataFrame([], f"group {rows.schema['group'].dataType.simpleString()}, items array<string>, rows bigint, share double")
+    parts = []
     for label, size in sizes.items():
         least = max(least_rows, math.ceil(least_share * size - 1e-9))
         if least <= size:
+            # Patterns are grown in several passes, for which FPGrowth would otherwise keep a copy row by row.
+            parts.append(rows.where(F.col("group") == label).persist())
             # Half a row less, so that rounding of the share can't lose a set.
-            sets = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / size).fit(rows.where(F.col("group") == label)).freqItemsets
+            sets = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / size).fit(parts[-1]).freqItemsets
             found = found.unionByName(sets.select(
                 F.lit(label).cast(found.schema["group"].dataType).alias("group"), F.array_sort("items").alias("items"),
                 F.col("freq").alias("rows"), (F.col("freq") / size).alias("share")))
     found = found.persist()
-    held = _holders(rows, found.select("items").distinct())
-    return found.join(held, "items").select(
+    found.count()  # Its size is known from now on, so that rows needn't be shuffled to meet a few sets.
+    for part in parts:
+        part.unpersist()
+    return found.join(_holders(rows, found), "items").select(
         F.col("group").alias(group), F.col("items").alias(items), "rows", "share", (F.col("share") / (F.col("holders") / sum(sizes.values()))).alias("lift"))
 
 
-def _holders(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def _holders(rows: DataFrame, found: DataFrame) -> DataFrame:
     """(items, holders): how many rows hold each set. Rows meet a set only at its rarest item."""
-    each = rows.select("items", F.explode("items").alias("item"))
-    frequency = each.groupBy("item").agg(F.count("*").alias("n"))
-    rarest = sets.select(F.col("items").alias("set"), F.explode("items").alias("item")).join(frequency, "item").groupBy("set").agg(
-        F.min(F.struct("n", "item"))["item"].alias("item"))
-    return each.join(rarest, "item").where(F.size(F.array_except("set", "items")) == 0).groupBy(F.col("set").alias("items")).agg(F.count("*").alias("holders"))
+    # Each item of a frequent set is a frequent set as well.
+    alone = F.when(F.size("set") == 1, F.col("rows"))
+    rarest = found.select(F.col("items").alias("set"), "rows", F.explode("items").alias("item")).withColumn(
+        "n", F.sum(alone).over(Window.partitionBy("item"))).groupBy("set").agg(F.min(F.struct("n", "item"))["item"].alias("item"))
+    return rows.select("items", F.explode("items").alias("item")).join(rarest, "item").where(
+        (F.size("set") == 1) | (F.size(F.array_except("set", "items")) == 0)).groupBy(F.col("set").alias("items")).agg(F.count("*").alias("holders"))

@@ -101,7 +101,7 @@ def stored_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_with_stored(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    cur = current_versions(read_table(spark, data_dir, "products"))
+    cur = current_versions(read_table(spark, data_dir, "products"), kept=["id", *columns])
     stored = read_table(spark, data_dir, "stored_predictions", ["id", "prediction"])
     return cur.select("id", *columns).join(stored, "id", "inner")
 

@@ -30,6 +30,18 @@ def test_sets_of_every_size(spark):
         assert got[key] == pytest.approx(values)
 
 
+def test_rows_without_group_or_items_count_as_rows(spark):
+    rows = [(1, ["a", "b"]), (1, ["b", "a"]), (1, ["b"]), (1, None), (2, ["b", "a"]), (2, []), (None, ["a", "b"]), (None, None)]
+    found = frequent_sets(spark.createDataFrame(rows, "g int, items array<string>"), "g", "items", least_rows=2, least_share=0.1).collect()
+    got = {(r["g"], tuple(r["items"])): (r["rows"], r["share"], r["lift"]) for r in found}
+    assert got == {(1, ("a",)): (2, 0.5, 1.0), (1, ("b",)): (3, 0.75, pytest.approx(1.2)), (1, ("a", "b")): (2, 0.5, 1.0)}
+
+
+def test_only_columns_up_to_the_traits_are_shuffled(spark):
+    plan = typical_profile_traits(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "countries" in plan and "energy_kcal_100g" not in plan
+
+
 def test_no_rows(spark):
     assert frequent_sets(spark.createDataFrame([], "g int, items array<string>"), "g", "items", 1, 0.1).collect() == []
 
